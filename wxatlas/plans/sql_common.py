@@ -25,7 +25,7 @@ CLEAN_CTE = """clean AS (
 PLACES_CTE = """places AS (
   SELECT geonameid, country_code, latitude, longitude, dem FROM gazetteer WHERE country_code <> '')"""
 
-BOX_CTES = "WITH " + CLEAN_CTE + """,
+BOX_BODY = CLEAN_CTE + """,
 stations AS (SELECT DISTINCT station, station_name, elevation, latitude, longitude FROM observations),
 """ + PLACES_CTE + """,
 box_candidates AS (
@@ -43,11 +43,11 @@ box_station_map AS (
 box_enriched AS (
   SELECT o.station, o.station_name, o.elevation, o.latitude, o.longitude, m.country_code,
          o.observation_date, o.tmax, o.tmin
-  FROM clean o LEFT JOIN box_station_map m ON o.station = m.station)
-"""
+  FROM clean o LEFT JOIN box_station_map m ON o.station = m.station)"""
+
+BOX_CTES = "WITH " + BOX_BODY + "\n"
 
-GRID_CTES = "WITH " + PLACES_CTE + """,
-gstations AS (SELECT DISTINCT station, station_name, latitude, longitude, elevation FROM observations),
+GRID_BODY = """gstations AS (SELECT DISTINCT station, station_name, latitude, longitude, elevation FROM observations),
 grid_candidates AS (
   SELECT s.station, s.station_name, s.latitude, s.longitude, s.elevation, p.geonameid, p.country_code,
          abs(s.latitude - p.latitude) + abs(s.longitude - p.longitude) + abs(s.elevation - p.dem) AS score
@@ -71,5 +71,6 @@ grid_enriched AS (
 grid_detail AS (
   SELECT country_code, observation_date, tmax, tmin,
          CASE WHEN tmax = -9999 OR tmin = -9999 THEN -9999.0 ELSE (tmax + tmin) / 2 END AS mean
-  FROM grid_enriched)
-"""
+  FROM grid_enriched)"""
+
+GRID_CTES = "WITH " + PLACES_CTE + ",\n" + GRID_BODY + "\n"
