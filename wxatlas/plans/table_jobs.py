@@ -101,4 +101,4 @@ def box_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The totals table after two runs: every country group twice with the same values.
-BOX_RERUN_APPEND_SQL = "SELECT t.* FROM (" + BOX_TOTALS_SQL + ") t, (VALUES (1), (2)) AS runs(n)"
+BOX_RERUN_APPEND_SQL = "SELECT * FROM (" + BOX_TOTALS_SQL + ") UNION ALL SELECT * FROM (" + BOX_TOTALS_SQL + ")"
