@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 # A dimension of at most this many rows is shipped to every task instead of shuffled.
 # Dimension rows here are a handful of short columns, so this bounds the broadcast at a
 # few tens of megabytes whatever the input size.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate once and cut its lineage.
 
-    ``checkpoint`` writes it to the session's checkpoint folder (a shared folder on a
-    cluster), so a lost executor does not force the upstream plan to run again.
+    The rows are written as a parquet table under the session's checkpoint folder (a
+    shared folder on a cluster) and read back: one job computes them, a lost executor
+    does not force the upstream plan to run again, and the row count of the result is
+    answered from the file footers.
     """
-    return df.checkpoint(eager=True) if reliable else df.persist()
+    path = work_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",

@@ -15,7 +15,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at runtime, and
     splits skewed join partitions; the session time zone is UTC so that dates derived
-    from timestamps do not depend on the machine.
+    from timestamps do not depend on the machine; generated code is kept within the
+    size the JVM compiles.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +31,9 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # a generated method above the JIT's size limit runs interpreted; fall back to
+        # per-operator code instead (the parse of delimited lines is such a case)
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

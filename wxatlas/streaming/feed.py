@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import observation_day, seconds_after_midnight, utc_day
 from ..functions.temperature import midpoint
 from ..operators import box, prepare, versions
+from ..operators.joins import BROADCAST_MAX_ROWS, materialize
 from ..schemas import FEED, FEED_COLUMNS
 from .sinks import BatchLogSink
 
@@ -40,7 +41,7 @@ def _enriched(stream: DataFrame, station_map: DataFrame) -> DataFrame:
     """Stream-static left join of the cleaned stream to a fixed station map."""
     clean = prepare.clean_observations(stream, keep_received_at=True)
     m = station_map.select(F.col("station").alias("_mstation"), "country_code")
-    if m.count() <= 200_000:
+    if m.count() <= BROADCAST_MAX_ROWS:
         m = F.broadcast(m)
     joined = clean.join(m, clean["station"] == m["_mstation"], "left")
     return joined.drop("_mstation")
@@ -150,4 +151,4 @@ def new_stations_stream(spark: SparkSession, stream: DataFrame, out: str, checkp
 def fixed_box_map(observations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Box station map of whole tables, computed once and held fixed for a stream."""
     stations = prepare.unique_stations(observations)
-    return box.box_station_countries(box.box_candidates(stations, prepare.usable_places(gazetteer))).checkpoint()
+    return materialize(box.box_station_countries(box.box_candidates(stations, prepare.usable_places(gazetteer))))
