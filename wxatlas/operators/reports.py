@@ -35,3 +35,30 @@ def grid_totals(detail: DataFrame, marker: int = MISSING) -> DataFrame:
                  F.min(F.when(F.col("tmin") != m, F.col("tmin"))).alias("tmin"),
                  F.avg(F.when(F.col("mean") != m, F.col("mean"))).alias("mean"))
             .where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull() & F.col("mean").isNotNull()))
+
+
+def grid_by_date(detail: DataFrame, marker: int = MISSING) -> DataFrame:
+    """Per country and date of the detail report, each measure over its own valid values;
+    a group lacking any valid tmax, tmin or mean is dropped, as in the totals."""
+    m = F.lit(float(marker))
+    return (detail.groupBy("country_code", "observation_date")
+            .agg(F.max(F.when(F.col("tmax") != m, F.col("tmax"))).alias("tmax"),
+                 F.min(F.when(F.col("tmin") != m, F.col("tmin"))).alias("tmin"),
+                 F.avg(F.when(F.col("mean") != m, F.col("mean"))).alias("mean"))
+            .where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull() & F.col("mean").isNotNull()))
+
+
+def side_by_side(named_totals: dict[str, DataFrame]) -> DataFrame:
+    """Full outer join of several per-country totals on the country code (NULL matching
+    NULL), each measure prefixed with its name.  Inputs have one row per country."""
+    out = None
+    for name, totals in named_totals.items():
+        t = totals.select(F.col("country_code").alias(f"_{name}_cc"),
+                          *[F.col(c).alias(f"{name}_{c}") for c in ("tmax", "tmin", "mean")])
+        if out is None:
+            out = t.withColumn("country_code", F.col(f"_{name}_cc"))
+        else:
+            out = (out.join(t, out["country_code"].eqNullSafe(t[f"_{name}_cc"]), "full")
+                   .withColumn("country_code", F.coalesce(F.col("country_code"), F.col(f"_{name}_cc"))))
+    keep = ["country_code"] + [f"{n}_{c}" for n in named_totals for c in ("tmax", "tmin", "mean")]
+    return out.select(*keep)

@@ -66,3 +66,17 @@ FROM grid_detail GROUP BY country_code
 HAVING max(CASE WHEN tmax <> -9999 THEN tmax END) IS NOT NULL
    AND min(CASE WHEN tmin <> -9999 THEN tmin END) IS NOT NULL
    AND avg(CASE WHEN mean <> -9999 THEN mean END) IS NOT NULL"""
+
+
+def grid_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country, per-date totals of the grid detail, each measure over its valid values."""
+    return reports.grid_by_date(grid_detail(spark, tables_dir))
+
+
+GRID_BY_DATE_SQL = GRID_CTES + """
+SELECT country_code, observation_date, max(CASE WHEN tmax <> -9999 THEN tmax END) AS tmax,
+       min(CASE WHEN tmin <> -9999 THEN tmin END) AS tmin, avg(CASE WHEN mean <> -9999 THEN mean END) AS mean
+FROM grid_detail GROUP BY country_code, observation_date
+HAVING max(CASE WHEN tmax <> -9999 THEN tmax END) IS NOT NULL
+   AND min(CASE WHEN tmin <> -9999 THEN tmin END) IS NOT NULL
+   AND avg(CASE WHEN mean <> -9999 THEN mean END) IS NOT NULL"""
