@@ -81,6 +81,5 @@ def attach_box_country(clean: DataFrame, station_map: DataFrame, materialized: b
     broadcast when its measured size allows.
     """
     m = station_map.select(F.col("station").alias("_mstation"), "country_code")
-    joined = join_dimension(clean, m, clean["station"] == m["_mstation"], "left",
-                            materialized=materialized)
+    joined = join_dimension(clean, m, "station", "_mstation", "left", materialized=materialized)
     return joined.select(*BOX_STATION_COLUMNS, "country_code", "observation_date", "tmax", "tmin")

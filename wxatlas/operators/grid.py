@@ -59,8 +59,7 @@ def attach_grid_country(observations: DataFrame, station_map: DataFrame, materia
     """Observations of mapped stations with their country; temperatures as double with
     NULL shown as -9999.0.  Observations of unmapped station ids are dropped."""
     m = station_map.select(F.col("station").alias("_mstation"), "country_code")
-    joined = join_dimension(observations, m, observations["station"] == m["_mstation"], "inner",
-                            materialized=materialized)
+    joined = join_dimension(observations, m, "station", "_mstation", "inner", materialized=materialized)
     return joined.select("station", "country_code", "observation_date",
                          marked(F.col("tmax")).alias("tmax"), marked(F.col("tmin")).alias("tmin"))
 

@@ -26,10 +26,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
-    """Join ``facts`` to ``dimension``, broadcasting the dimension only when its row count,
-    measured here, is at most ``max_rows``.
+def join_dimension(facts: DataFrame, dimension: DataFrame, fact_key: str, dimension_key: str | None = None,
+                   how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
+    """Join ``facts`` to ``dimension`` on ``facts[fact_key] == dimension[dimension_key]``,
+    broadcasting the dimension only when its row count, measured here, is at most
+    ``max_rows``.  With one key name the key appears once in the result.
 
     Beyond that bound the planner's shuffle join is used; with adaptive execution on,
     a fact-side partition swollen by a hot key is split across tasks (skew join), so a
@@ -39,4 +40,6 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner
         dimension = materialize(dimension)
     if dimension.count() <= max_rows:
         dimension = F.broadcast(dimension)
-    return facts.join(dimension, on, how)
+    if dimension_key is None or dimension_key == fact_key:
+        return facts.join(dimension, fact_key, how)
+    return facts.join(dimension, facts[fact_key] == dimension[dimension_key], how)

@@ -147,7 +147,7 @@ def unmatched_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     station_map = box_map_of(t.observations, t.gazetteer)
     counts = t.observations.groupBy("station").agg(F.count(F.lit(1)).alias("observations"))
     matched = station_map.select("station").distinct()
-    return join_dimension(counts, matched, "station", "left_anti")
+    return join_dimension(counts, matched, "station", how="left_anti")
 
 
 UNMATCHED_STATIONS_SQL = BOX_CTES + """

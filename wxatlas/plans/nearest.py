@@ -32,7 +32,7 @@ def _town_enriched(spark, tables_dir) -> DataFrame:
     t = TableSet(spark, tables_dir)
     towns = nearest_town_of(t.observations, t.gazetteer).select(F.col("station").alias("_s"), "country_code")
     clean = prepare.clean_observations(t.observations)
-    return join_dimension(clean, towns, clean["station"] == towns["_s"], "left", materialized=True)
+    return join_dimension(clean, towns, "station", "_s", "left", materialized=True)
 
 
 def nearest_town_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
