@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.temperature import midpoint
@@ -36,12 +36,12 @@ def tmax_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
 def heavy_stations(observations: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Station ids holding at least ``share`` of all rows, with their row counts.
 
-    Counts per station are combined map-side; the list of per-station counts (one row
-    per station id) is small, and the total is taken over it.
+    Counts per station are combined map-side; the total is a separate global count (a
+    single number), so no step gathers the per-station list into one task.
     """
+    total = observations.count()
     counts = observations.groupBy("station").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("rows") >= F.lit(share) * F.col("_total")).drop("_total")
+    return counts.where(F.col("rows") >= F.lit(share * total))
 
 
 def sampled_means(enriched_sample: DataFrame, fraction: float) -> DataFrame:

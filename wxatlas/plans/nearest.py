@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cells import degree_cell, finite
@@ -99,9 +99,8 @@ def place_density_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
                      degree_cell(F.col("longitude")).alias("lon_cell"), "country_code"))
     counts = cells.groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("places"),
                                                        F.count_distinct("country_code").alias("countries"))
-    # one row per non-empty cell: at most 360 x 180 rows in the total's window
-    total = F.sum("places").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("places") / total)
+    total = cells.count()
+    return counts.withColumn("share", F.col("places") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
 _TOWNS = """towns AS (SELECT geonameid, country_code, latitude AS plat, longitude AS plon FROM gazetteer

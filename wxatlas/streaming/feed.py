@@ -132,7 +132,7 @@ def new_stations_stream(spark: SparkSession, stream: DataFrame, out: str, checkp
     position.  The first row per station is a stateful ``min`` (combined map-side);
     each batch keeps only stations no earlier batch has emitted."""
     first = F.min(F.struct(F.col("received_at").alias("first_received_at"), F.col("observation_date").alias("d"),
-                           F.col("station_name").alias("first_name"), F.col("latitude").alias("first_latitude"),
+                           F.col("station_name").isNull().alias("_no_name"), F.col("station_name").alias("first_name"), F.col("latitude").alias("first_latitude"),
                            F.col("longitude").alias("first_longitude"))).alias("_f")
     firsts = stream.groupBy("station").agg(first).select(
         "station", "_f.first_received_at", "_f.first_name", "_f.first_latitude", "_f.first_longitude")

@@ -106,5 +106,5 @@ STREAM_NEW_STATIONS_SQL = """
 SELECT station, received_at AS first_received_at, station_name AS first_name, latitude AS first_latitude,
        longitude AS first_longitude
 FROM (SELECT *, row_number() OVER (PARTITION BY station ORDER BY received_at, observation_date,
-                                   station_name NULLS FIRST) AS rn FROM observations)
+                                   station_name NULLS LAST) AS rn FROM observations)
 WHERE rn = 1"""
