@@ -135,3 +135,38 @@ def test_upsert_stops_resumes_and_reapplies(spark, odd_dir):
     again = tempfile.mkdtemp(prefix="wxatlas-upsert-again-")
     incremental.upsert_latest(spark, final.unionByName(observations), again, max_rows=10 ** 9)
     assert_same_rows(incremental.upsert_latest(spark, observations, again).collect(), expected, "reapplied")
+
+
+def test_table_job_on_delimited_tables(spark, odd_dir):
+    t = TableSet(spark, odd_dir)
+    database = "wxatlas_csv_tables_test"
+    totals = table_jobs.run_box_job(spark, t.observations, t.gazetteer, database,
+                                    tempfile.mkdtemp(prefix="wxatlas-csvdb-"), file_format="csv")
+    assert_same_rows(totals.collect(), duck(odd_dir, box.BOX_TOTALS_SQL), "csv totals")
+    for table, sql in [("unique_stations", box.UNIQUE_STATIONS_SQL), ("station_map", box.BOX_STATION_MAP_SQL)]:
+        assert_same_rows(spark.table(f"{database}.{table}").collect(), duck(odd_dir, sql), table)
+
+
+def test_jobs_on_delivered_files(spark, small_dir):
+    # delivered text files made from the small tables: they carry no quoting, so the
+    # commas of station names are dropped; the expected result uses the same files read back
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="wxatlas-files-")
+    t = TableSet(spark, small_dir)
+    source_obs, source_gaz = t.observations, t.gazetteer
+    obs = source_obs.drop("received_at").withColumn("station_name", F.regexp_replace("station_name", ",", ""))
+    obs.write.option("quote", "").option("nullValue", "").csv(f"{root}/weather")
+    gaz = source_gaz.where(~source_gaz["alternatenames"].contains("\t"))
+    gaz.write.option("sep", "\t").option("quote", "").csv(f"{root}/places")
+    totals = table_jobs.run_box_job_on_files(spark, f"{root}/weather", f"{root}/places", "wxatlas_files_test",
+                                             f"{root}/db")
+    from wxatlas.operators import reports
+    from wxatlas.plans.box import box_enriched_of
+    from wxatlas.sources.text import read_gazetteer_text, read_observation_text
+    o2, g2 = read_observation_text(spark, f"{root}/weather"), read_gazetteer_text(spark, f"{root}/places")
+    expected = reports.temperature_summary(box_enriched_of(o2, g2), ["country_code"]).collect()
+    assert_same_rows(totals.collect(), expected, "files")
+    folders = file_jobs.FileJobFolders.under(f"{root}/grid")
+    grid_totals = file_jobs.run_file_job_on_files(spark, f"{root}/weather", f"{root}/places", folders)
+    expected_grid = grid.grid_totals(spark, small_dir).collect()
+    assert_same_rows(grid_totals.collect(), expected_grid, "grid files")

@@ -4,6 +4,11 @@
 
 The job reads the parquet tables of ``--tables`` (observations.parquet, gazetteer.parquet,
 country_info.parquet, landing_lines.parquet) and writes its result to ``--output``.
+
+The two whole jobs also run on delivered delimited files:
+
+    spark-submit -m wxatlas.cli files-grid --weather W.csv --places P.txt --output /out/grid
+    spark-submit -m wxatlas.cli files-box --weather W.csv --places P.txt --output /out/db --database weather
 """
 
 from __future__ import annotations
@@ -46,14 +51,25 @@ JOBS["resumable_clean_load"] = incremental.resumable_clean_load_job
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Run a wxatlas job over a folder of parquet tables.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    parser.add_argument("--output", required=True, help="folder to write the result to (replaced)")
+    parser = argparse.ArgumentParser(description="Run a wxatlas job.")
+    parser.add_argument("job", choices=sorted(JOBS) + ["files-grid", "files-box"])
+    parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--weather", help="delivered comma-delimited observation file(s)")
+    parser.add_argument("--places", help="delivered tab-delimited gazetteer file(s)")
+    parser.add_argument("--database", default="weather", help="database name of files-box")
+    parser.add_argument("--output", required=True, help="output folder (replaced), or root of the job's folders")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
     spark = build_session(shuffle_partitions=args.shuffle_partitions or 200)
+    if args.job == "files-grid":
+        file_jobs.run_file_job_on_files(spark, args.weather, args.places, file_jobs.FileJobFolders.under(args.output))
+        return
+    if args.job == "files-box":
+        table_jobs.run_box_job_on_files(spark, args.weather, args.places, args.database, args.output, args.format)
+        return
+    if not args.tables:
+        parser.error("--tables is required for this job")
     result = JOBS[args.job](spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "csv":

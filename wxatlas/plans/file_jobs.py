@@ -21,7 +21,8 @@ from ..operators.joins import materialize
 from ..schemas import GRID_DETAIL, GRID_STATION_MAP, STATIONS_GRID, TOTALS, BOX_STATION_MAP
 from ..session import work_dir
 from ..sources.tables import TableSet
-from ..sources.text import read_delimited, write_delimited
+from ..sources.text import (read_delimited, read_gazetteer_text, read_observation_text,
+                            write_delimited)
 from .box import box_map_of
 
 
@@ -73,6 +74,16 @@ def run_file_job(spark: SparkSession, observations: DataFrame, gazetteer: DataFr
     return read_delimited(spark, folders.totals, TOTALS)
 
 
+def run_file_job_on_files(spark: SparkSession, weather_path: str, places_path: str,
+                          folders: FileJobFolders) -> DataFrame:
+    """The file-to-file job on delivered files (comma-delimited observations,
+    tab-delimited gazetteer, no quoting); lines with unparsable numbers fail the job,
+    as the job trusts its inputs to be clean."""
+    observations = read_observation_text(spark, weather_path, mode="FAILFAST")
+    gazetteer = read_gazetteer_text(spark, places_path, mode="FAILFAST")
+    return run_file_job(spark, observations, gazetteer, folders)
+
+
 def read_detail(spark: SparkSession, folders: FileJobFolders) -> DataFrame:
     return read_delimited(spark, folders.detail, GRID_DETAIL)
 

@@ -21,6 +21,7 @@ from ..schemas import (BOX_STATION_MAP, GAZETTEER, OBSERVATION_COLUMNS, OBSERVAT
 from ..session import work_dir
 from ..sources import catalog
 from ..sources.tables import TableSet
+from ..sources.text import read_gazetteer_text, read_observation_text
 from .box import BOX_TOTALS_SQL
 
 CANDIDATES = T.StructType(STATIONS_BOX.fields + [
@@ -47,18 +48,19 @@ TABLES = {
 }
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> dict[str, str]:
+def create_tables(spark: SparkSession, database: str, location: str,
+                  file_format: str = "parquet") -> dict[str, str]:
     """Create the database and its tables if absent; return table name -> full name."""
     location = location.rstrip("/")
     catalog.create_database(spark, database, location)
-    return {name: catalog.create_table(spark, database, name, schema, f"{location}/{name}")
+    return {name: catalog.create_table(spark, database, name, schema, f"{location}/{name}", file_format)
             for name, schema in TABLES.items()}
 
 
 def run_box_job(spark: SparkSession, observations: DataFrame, gazetteer: DataFrame,
-                database: str, location: str) -> DataFrame:
+                database: str, location: str, file_format: str = "parquet") -> DataFrame:
     """Run every stage once into the database; returns the totals table."""
-    t = create_tables(spark, database, location)
+    t = create_tables(spark, database, location, file_format)
     def read(name):
         return catalog.read(spark, t[name])
 
@@ -77,6 +79,15 @@ def run_box_job(spark: SparkSession, observations: DataFrame, gazetteer: DataFra
     return read("totals")
 
 
+def run_box_job_on_files(spark: SparkSession, weather_path: str, places_path: str, database: str,
+                         location: str, file_format: str = "parquet") -> DataFrame:
+    """The table-based job on delivered files: comma-delimited observations and
+    tab-delimited gazetteer, read without quoting (unparsable numbers become NULL).
+    The files stay in place."""
+    return run_box_job(spark, read_observation_text(spark, weather_path), read_gazetteer_text(spark, places_path),
+                       database, location, file_format)
+
+
 def _fresh_database(spark: SparkSession) -> tuple[str, str]:
     return f"wxatlas_box_{uuid.uuid4().hex[:10]}", work_dir(spark, "box-db")
 

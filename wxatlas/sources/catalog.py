@@ -16,10 +16,22 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType, location: str) -> str:
-    """Create a parquet table over ``location`` unless it exists; return its full name."""
+def create_table(spark: SparkSession, database: str, name: str, schema: T.StructType, location: str,
+                 file_format: str = "parquet", sep: str = ",") -> str:
+    """Create a table over ``location`` unless it exists; return its full name.
+
+    ``file_format="csv"`` keeps the table as headerless delimited text (separator
+    ``sep``) for folders shared with text-based tools: fields holding the separator
+    or a quote are quoted, NULL is written ``\\N`` and white space is kept, so rows
+    read back as written.  The default is parquet.
+    """
     full = f"`{database}`.`{name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+    options = ""
+    if file_format == "csv":
+        options = (f" OPTIONS (sep '{sep}', header 'false', quote '\"', escape '\"', nullValue '\\\\N', "
+                   "ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING {file_format}{options} "
+              f"LOCATION '{location}'")
     return full
 
 

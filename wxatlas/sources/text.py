@@ -19,8 +19,15 @@ from ..schemas import GAZETTEER, OBSERVATIONS
 _NULL_ON_READ = "\u0000"
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",") -> None:
-    """Write ``df`` as headerless delimited part files, replacing the folder by default."""
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
+                    single_file: bool = False) -> None:
+    """Write ``df`` as headerless delimited part files, replacing the folder by default.
+
+    ``single_file`` funnels the rows through one task into one part file, for small
+    outputs that a person will open; leave it off for large ones.
+    """
+    if single_file:
+        df = df.repartition(1)
     (df.write.mode(mode)
      .option("sep", sep).option("header", "false")
      .option("quote", '"').option("escape", '"')
