@@ -96,3 +96,14 @@ def test_site_clusters_brute_force(spark, odd_dir):
     for s in want.values():
         sizes[s] = sizes.get(s, 0) + 1
     assert all(r.members == sizes[r.site] for r in rows)
+
+
+def test_connected_components_long_chain(spark):
+    # a path of 300 nodes numbered against its direction settles to its smallest id
+    nodes = [f"n{i:04d}" for i in range(300)]
+    edges = [(nodes[i], nodes[i + 1]) for i in range(299)] + [("n9999", "n9998")]
+    got = clusters.connected_components(
+        spark.createDataFrame([(n,) for n in nodes + ["n9998", "n9999"]], "id string"),
+        spark.createDataFrame(edges, "src string, dst string"), max_rounds=40).collect()
+    labels = {r.id: r.label for r in got}
+    assert all(labels[n] == "n0000" for n in nodes) and labels["n9999"] == "n9998"

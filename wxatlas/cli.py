@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
+    if args.job.startswith("files-") and not (args.weather and args.places):
+        parser.error("--weather and --places are required for this job")
     spark = build_session(shuffle_partitions=args.shuffle_partitions or 200)
     if args.job == "files-grid":
         file_jobs.run_file_job_on_files(spark, args.weather, args.places, file_jobs.FileJobFolders.under(args.output))
