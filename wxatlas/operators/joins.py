@@ -26,6 +26,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def broadcast_if_small(dimension: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dimension`` for broadcast when its counted rows are at most ``max_rows``.
+
+    Meant for a stored table or a materialized result, whose count is cheap (parquet
+    answers it from the file footers); otherwise the join is left to the planner.
+    """
+    return F.broadcast(dimension) if dimension.count() <= max_rows else dimension
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, fact_key: str, dimension_key: str | None = None,
                    how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, materialized: bool = False) -> DataFrame:
     """Join ``facts`` to ``dimension`` on ``facts[fact_key] == dimension[dimension_key]``,
@@ -38,8 +47,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, fact_key: str, dimens
     """
     if not materialized:
         dimension = materialize(dimension)
-    if dimension.count() <= max_rows:
-        dimension = F.broadcast(dimension)
+    dimension = broadcast_if_small(dimension, max_rows)
     if dimension_key is None or dimension_key == fact_key:
         return facts.join(dimension, fact_key, how)
     return facts.join(dimension, facts[fact_key] == dimension[dimension_key], how)

@@ -9,6 +9,7 @@ from ..functions.dates import observation_day
 from ..functions.geo import valid_position
 from ..functions.temperature import MISSING, is_valid
 from ..schemas import FEED_COLUMNS, MEASURES
+from .joins import broadcast_if_small
 
 PADDED = r"^\s|\s$"
 
@@ -102,7 +103,7 @@ def top_reporting_stations(observations: DataFrame, k: int = 20) -> DataFrame:
 
 def gazetteer_validation(gazetteer: DataFrame, country_info: DataFrame) -> DataFrame:
     """Number of gazetteer rows failing each rule that matters for country matching."""
-    codes = F.broadcast(country_info.select(F.col("country_code").alias("_known")).distinct())
+    codes = broadcast_if_small(country_info.select(F.col("country_code").alias("_known")).distinct())
     g = gazetteer.join(codes, gazetteer["country_code"] == codes["_known"], "left")
     code, dem, name = F.col("country_code"), F.col("dem"), F.col("name")
     mod = F.col("modification_date")

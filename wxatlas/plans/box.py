@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_day
 from ..operators import box, prepare, reports
-from ..operators.joins import join_dimension, materialize
+from ..operators.joins import broadcast_if_small, join_dimension, materialize
 from ..sources.tables import TableSet
 from .sql_common import BOX_CTES, CLEAN_CTE, PLACES_CTE, midpoint, real_date
 
@@ -129,7 +129,7 @@ def country_totals_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box totals with the country's name and continent, for publishing."""
     t = TableSet(spark, tables_dir)
     totals = reports.temperature_summary(box_enriched_of(t.observations, t.gazetteer), ["country_code"])
-    info = F.broadcast(t.country_info.select("country_code", "country_name", "continent"))
+    info = broadcast_if_small(t.country_info.select("country_code", "country_name", "continent"))
     return (totals.join(info, "country_code", "left")
             .select("country_code", "country_name", "continent", "tmax", "tmin", "mean"))
 
@@ -174,7 +174,7 @@ def continent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature totals per country within its continent, per continent and worldwide."""
     t = TableSet(spark, tables_dir)
     enriched = box_enriched_of(t.observations, t.gazetteer)
-    info = F.broadcast(t.country_info.select("country_code", "continent"))
+    info = broadcast_if_small(t.country_info.select("country_code", "continent"))
     with_continent = enriched.join(info, "country_code", "left")
     rolled = (with_continent
               .rollup("continent", "country_code")

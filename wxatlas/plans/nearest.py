@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import degree_cell, finite
 from ..functions.geo import valid_position
-from ..operators import box, clusters, grid, nearest, prepare, reports
+from ..operators import clusters, nearest, prepare, reports
 from ..operators.joins import join_dimension, materialize
 from ..sources.tables import TableSet
 from .box import box_map_of

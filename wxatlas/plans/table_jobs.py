@@ -61,6 +61,7 @@ def run_box_job(spark: SparkSession, observations: DataFrame, gazetteer: DataFra
                 database: str, location: str, file_format: str = "parquet") -> DataFrame:
     """Run every stage once into the database; returns the totals table."""
     t = create_tables(spark, database, location, file_format)
+
     def read(name):
         return catalog.read(spark, t[name])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import observation_day, seconds_after_midnight, utc_day
 from ..functions.temperature import midpoint
 from ..operators import box, prepare, versions
-from ..operators.joins import BROADCAST_MAX_ROWS, materialize
+from ..operators.joins import broadcast_if_small, materialize
 from ..schemas import FEED, FEED_COLUMNS
 from .sinks import BatchLogSink
 
@@ -40,9 +40,7 @@ def _run(writer, checkpoint: str) -> None:
 def _enriched(stream: DataFrame, station_map: DataFrame) -> DataFrame:
     """Stream-static left join of the cleaned stream to a fixed station map."""
     clean = prepare.clean_observations(stream, keep_received_at=True)
-    m = station_map.select(F.col("station").alias("_mstation"), "country_code")
-    if m.count() <= BROADCAST_MAX_ROWS:
-        m = F.broadcast(m)
+    m = broadcast_if_small(station_map.select(F.col("station").alias("_mstation"), "country_code"))
     joined = clean.join(m, clean["station"] == m["_mstation"], "left")
     return joined.drop("_mstation")
 
