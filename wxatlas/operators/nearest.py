@@ -96,6 +96,8 @@ def nearest_town_expanding(positions: DataFrame, places: DataFrame,
         best = materialize(nearest_town(remaining, places, float(km)).withColumn("radius_km", F.lit(int(km))))
         found.append(best)
         remaining = materialize(remaining.join(best.select("station"), "station", "left_anti"))
+        if remaining.isEmpty():
+            break
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
@@ -129,6 +131,8 @@ def nearest_places(positions: DataFrame, places: DataFrame, k: int,
         if last:
             break
         remaining = materialize(remaining.join(top.select("station").distinct(), "station", "left_anti"))
+        if remaining.isEmpty():
+            break
     out = chosen[0]
     for part in chosen[1:]:
         out = out.unionByName(part)
