@@ -37,6 +37,12 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _compacted(sink: BatchLogSink, keys: list[str], columns: list[str]) -> DataFrame:
+    """Snapshot the keyed output after a run, then read its current view."""
+    sink.compact(keys, columns)
+    return sink.current(keys, columns)
+
+
 def _enriched(stream: DataFrame, station_map: DataFrame) -> DataFrame:
     """Stream-static left join of the cleaned stream to a fixed station map."""
     clean = prepare.clean_observations(stream, keep_received_at=True)
@@ -63,7 +69,7 @@ def country_totals_stream(spark: SparkSession, stream: DataFrame, station_map: D
         F.avg(midpoint(F.col("tmax"), F.col("tmin"))).alias("mean"))
     sink = BatchLogSink(spark, out)
     _run(totals.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
-    return sink.current(["country_code"], ["country_code", "tmax", "tmin", "mean"])
+    return _compacted(sink, ["country_code"], ["country_code", "tmax", "tmin", "mean"])
 
 
 def by_date_late_cutoff_stream(spark: SparkSession, stream: DataFrame, station_map: DataFrame,
@@ -82,7 +88,7 @@ def by_date_late_cutoff_stream(spark: SparkSession, stream: DataFrame, station_m
     sink = BatchLogSink(spark, out)
     _run(summary.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
     cols = ["country_code", "observation_date", "tmax", "tmin", "mean", "late_rows"]
-    return sink.current(["country_code", "observation_date"], cols)
+    return _compacted(sink, ["country_code", "observation_date"], cols)
 
 
 def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
@@ -101,7 +107,7 @@ def latest_versions_stream(spark: SparkSession, stream: DataFrame, out: str, che
     best = versions.latest_versions(stream)
     sink = BatchLogSink(spark, out)
     _run(best.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
-    return sink.current(versions.KEY, FEED_COLUMNS)
+    return _compacted(sink, versions.KEY, FEED_COLUMNS)
 
 
 def arrival_lateness_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
@@ -122,7 +128,7 @@ def arrival_lateness_stream(spark: SparkSession, stream: DataFrame, out: str, ch
                               "late_rows", "max_delay_days")
     sink = BatchLogSink(spark, out)
     _run(out_rows.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
-    return sink.current(["arrival_date"], ["arrival_date", "rows", "bad_date_rows", "late_rows", "max_delay_days"])
+    return _compacted(sink, ["arrival_date"], ["arrival_date", "rows", "bad_date_rows", "late_rows", "max_delay_days"])
 
 
 def new_stations_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
