@@ -100,8 +100,13 @@ def test_outlier_flags_on_built_rows(spark):
     assert flagged == {dt.date(2005, 1, 3): "tmax_unusual", dt.date(2005, 1, 4): "tmax_below_tmin"}
 
 
-def test_registered_models_run(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_registered_models_run(spark, request, which):
+    small_dir = request.getfixturevalue(which)
     imputed = approx.impute_missing_temperatures(spark, small_dir)
     assert imputed.columns == ["station", "observation_date", "tmax", "tmin", "tmax_imputed", "tmin_imputed", "method"]
     assert imputed.count() > 0
     assert approx.temperature_outlier_flags(spark, small_dir).count() > 0
+    sampled = approx.sampled_country_means(spark, small_dir)
+    assert sampled.columns == ["country_code", "mean", "sampled_rows", "ci95", "fraction"]
+    assert sampled.count() > 0

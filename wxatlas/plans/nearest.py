@@ -103,7 +103,14 @@ def place_density_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("places") / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
-_TOWNS = """towns AS (SELECT geonameid, country_code, latitude AS plat, longitude AS plon FROM gazetteer
+def _towns_sql(max_km: float | None) -> str:
+    """Towns, station positions and their great-circle distances.  With ``max_km`` the
+    pairs are limited to a latitude band of that width (a distance of d km never spans
+    more than d / (pi R / 180) degrees of latitude), a range join; without it every pair
+    is scored."""
+    band = "" if max_km is None else f"ON abs(p.latitude - t.plat) <= {max_km / 111.19492664455873 * 1.0001}"
+    join = "CROSS JOIN" if max_km is None else "JOIN"
+    return f"""towns AS (SELECT geonameid, country_code, latitude AS plat, longitude AS plon FROM gazetteer
                      WHERE feature_class = 'P' AND country_code <> ''),
 positions AS (SELECT DISTINCT station, latitude, longitude FROM observations
               WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
@@ -112,7 +119,10 @@ dist AS (SELECT p.station, t.geonameid, t.country_code,
                     pow(sin(radians(t.plat - p.latitude) / 2), 2)
                     + cos(radians(p.latitude)) * cos(radians(t.plat)) * pow(sin(radians(t.plon - p.longitude) / 2), 2)))))
                   AS distance_km
-         FROM positions p, towns t)"""
+         FROM positions p {join} towns t {band})"""
+
+
+_TOWNS = _towns_sql(25.0)
 
 _NEAREST = "WITH " + _TOWNS + """,
 near AS (SELECT station, geonameid, country_code, distance_km, row_number() OVER (
@@ -134,7 +144,7 @@ NEAREST_TOWN_BY_DATE_SQL = _TOWN_ENRICHED + f"""
 SELECT country_code, observation_date, max(tmax) AS tmax, min(tmin) AS tmin, avg({midpoint()}) AS mean
 FROM te GROUP BY country_code, observation_date"""
 
-NEAREST_TOWN_EXPANDING_RADIUS_SQL = "WITH " + _TOWNS + """,
+NEAREST_TOWN_EXPANDING_RADIUS_SQL = "WITH " + _towns_sql(400.0) + """,
 best AS (SELECT station, geonameid, country_code, distance_km, row_number() OVER (
            PARTITION BY station ORDER BY distance_km, geonameid) AS rn
          FROM dist WHERE distance_km <= 400)
@@ -143,7 +153,7 @@ SELECT station, geonameid, country_code, distance_km,
             WHEN distance_km <= 200 THEN 200 ELSE 400 END AS radius_km
 FROM best WHERE rn = 1"""
 
-STATION_COUNTRY_BY_PLACES_SQL = "WITH " + _TOWNS + """,
+STATION_COUNTRY_BY_PLACES_SQL = "WITH " + _towns_sql(None) + """,
 sd AS (SELECT station, geonameid, country_code, min(distance_km) AS d FROM dist GROUP BY ALL),
 top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station ORDER BY d, geonameid) AS rn FROM sd)
         WHERE rn <= 5),
