@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference statements of the plans.
+"""SQL building blocks shared by the DuckDB statements that check the plans.
 
 The statements are DuckDB SQL over views named after the input tables (observations,
 gazetteer, country_info, landing_lines).  They state what a job returns in the plainest
