@@ -48,12 +48,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     an executor; it is used as is.  A session without one (a test or a laptop run) gets
     a fresh local folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Connect) session has no context handle
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     folder = configured or tempfile.mkdtemp(prefix="wxatlas-ckpt-")
+    if sc is None:
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
