@@ -113,3 +113,22 @@ def test_reports(inputs):
     gt = {r.country_code: (r.tmax, r.tmin, r.mean) for r in reports.grid_totals(detail).collect()}
     assert set(gt) == {"AA", "DD", "EE", "II", "KK", "unknown_region"}
     assert gt["unknown_region"] == (90.0, 10.0, 50.0) and gt["DD"] == (60.0, -20.0, 20.0)
+
+
+def test_single_file_output_and_strict_reading(spark, inputs):
+    from wxatlas.sources.text import read_delimited, write_delimited
+    from wxatlas.schemas import STATIONS_GRID
+    obs, _ = inputs
+    folder = os.path.join(tempfile.mkdtemp(prefix="wxatlas-single-"), "stations")
+    stations = prepare.grid_stations(obs)
+    write_delimited(stations, folder, single_file=True)
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert sorted(map(repr, read_delimited(spark, folder, STATIONS_GRID).collect())) == \
+        sorted(map(repr, stations.collect()))
+    # the strict reader rejects the line whose elevation is not a number
+    bad = os.path.join(tempfile.mkdtemp(prefix="wxatlas-strict-"), "weather.csv")
+    with open(bad, "w") as f:
+        f.write(OBSERVATIONS)
+    with pytest.raises(Exception):
+        read_observation_text(spark, bad, mode="FAILFAST").collect()
