@@ -11,8 +11,9 @@ checkpoint folder, so a new driver can resume the work.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import observation_day, utc_day
@@ -118,24 +119,48 @@ def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, max_
     return _union_of(spark, [r["data"] for r in done], feed)
 
 
+def _year_part() -> Column:
+    """Partition of a station-day in the upsert target: its observation year, or 0 when
+    the date is not a real ``yyyyMMdd`` date."""
+    return F.coalesce(F.year(observation_day(F.col("observation_date"))), F.lit(0))
+
+
 def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, max_rows: int = DEFAULT_MAX_ROWS,
                   stop_after: int | None = None) -> DataFrame:
-    """Merge the feed batch by batch into a target keyed by (station, observation_date):
-    each commit writes a new snapshot = latest version per key of (previous snapshot +
-    batch).  Choosing the latest version is idempotent and order-free, so reapplying a
-    batch leaves the target unchanged.  Returns the last snapshot."""
+    """Merge the feed batch by batch into a target keyed by (station, observation_date).
+
+    The target is partitioned by observation year.  A commit reads the current version
+    of only the years its batch touches (arrivals are mostly recent, so a few years),
+    keeps the latest version per key of those rows plus the batch, and writes them as
+    a new version of those years; its commit record lists, for every year, the folder
+    that holds the year's current version.  Choosing the latest version is idempotent
+    and order-free, so reapplying a batch leaves the target unchanged, and a stopped
+    commit that left a folder behind is simply written again.  Returns the target.
+    """
+    root = folder.rstrip("/")
+
+    def manifest(done) -> dict[str, str]:
+        return json.loads(done[-1]["data"]) if done else {}
+
     def apply(rows: DataFrame, seq: int, done) -> str:
-        path = f"{folder.rstrip('/')}/snapshots/{seq:010d}"
-        merged = rows.select(*FEED_COLUMNS)
-        if done:
-            merged = read_parquet(spark, done[-1]["data"]).select(*FEED_COLUMNS).unionByName(merged)
-        write_parquet(versions.latest_versions(merged), path)
-        return path
+        current = manifest(done)
+        batch = rows.select(*FEED_COLUMNS).withColumn("year_part", _year_part())
+        touched = sorted(str(r.year_part) for r in batch.select("year_part").distinct().collect())
+        previous = [current[p] for p in touched if p in current]
+        merged = batch.drop("year_part")
+        if previous:
+            merged = spark.read.parquet(*previous).select(*FEED_COLUMNS).unionByName(merged)
+        path = f"{root}/snapshots/{seq:010d}"
+        write_parquet(versions.latest_versions(merged).withColumn("year_part", _year_part()), path,
+                      partition_by=["year_part"])
+        current.update({p: f"{path}/year_part={p}" for p in touched})
+        return json.dumps(current, sort_keys=True)
 
     done = run_commits(spark, feed, folder, apply, max_rows, stop_after)
-    if not done:
+    current = manifest(done)
+    if not current:
         return versions.latest_versions(feed.limit(0))
-    return read_parquet(spark, done[-1]["data"])
+    return spark.read.parquet(*current.values()).select(*FEED_COLUMNS)
 
 
 def _union_of(spark: SparkSession, paths: list[str], feed: DataFrame) -> DataFrame:
