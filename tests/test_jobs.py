@@ -170,3 +170,12 @@ def test_jobs_on_delivered_files(spark, small_dir):
     grid_totals = file_jobs.run_file_job_on_files(spark, f"{root}/weather", f"{root}/places", folders)
     expected_grid = grid.grid_totals(spark, small_dir).collect()
     assert_same_rows(grid_totals.collect(), expected_grid, "grid files")
+
+
+def test_command_line_jobs(spark, small_dir):
+    from wxatlas import cli
+    out = tempfile.mkdtemp(prefix="wxatlas-cli-")
+    cli.main(["box_totals", "--tables", small_dir, "--output", f"{out}/totals"])
+    assert_same_rows(spark.read.parquet(f"{out}/totals").collect(), duck(small_dir, box.BOX_TOTALS_SQL), "cli")
+    with pytest.raises(SystemExit):
+        cli.main(["files-grid", "--output", f"{out}/grid"])
