@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from .joins import materialize
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (either direction).  Each
@@ -19,13 +17,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     component, so the jump keeps it there while halving chains); both steps are joins
     and aggregations keyed by node.  Labels are written and read back each round, so
     neither the lineage nor a lost executor grows the cost.  The loop ends when no
-    label changes; the smallest id of a component always keeps its own label, so the
+    label changes, which a finite graph always reaches, as labels only ever fall; the smallest id of a component always keeps its own label, so the
     settled label of every node is that id.
     """
     both = materialize(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = materialize(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels, both["src"] == labels["id"])
                    .select(F.col("dst").alias("id"), F.col("label")))
         hooked = offered.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
@@ -38,4 +36,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
