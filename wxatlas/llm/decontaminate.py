@@ -18,6 +18,7 @@ from .common import ascii_lower, read_table
 WINDOW_WORDS = 10
 NEAR_SHARE = 0.8    # of a window's words, in any order, for a proximity match
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"   # what separates words: ASCII but letters and digits
+WORD = BREAKS.replace("[", "[^", 1)
 
 
 def _split(text: str) -> Column:
@@ -25,10 +26,6 @@ def _split(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), BREAKS)
 
 
-def _word_count(words: Column) -> Column:
-    return F.size(words) - (F.element_at(words, 1) == "").cast("int") - ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
-
-
 def test_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Every window of every item: item, phrase, words.  A shorter item is one window."""
     words = F.filter(F.split(ascii_lower(F.col(text)), BREAKS), lambda w: w != "")
@@ -92,7 +89,7 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
     by_text = materialize(found.groupBy("key", "text_hash").agg(
         spans.alias("spans"), F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
         F.count_distinct("item").alias("n_near_items")).withColumn("n_hit", F.size(hit)).drop("spans"))
-    rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), _word_count(_split(text)).cast("long").alias("n_words"))
+    rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     same = rows["key"].eqNullSafe(by_text["key"]) & (rows["text_hash"] == by_text["text_hash"])
     listed = F.coalesce("items", F.array().cast("array<string>"))
     hits = F.coalesce("n_hit", F.lit(0)).cast("long")
