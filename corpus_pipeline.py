@@ -48,7 +48,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     rates = mixing.mixing_rates(docs, mixing.quality_domains(read_table(spark, tables_dir, "labels")), mixing.TARGETS)
     changed = materialize(rates.where("copies != 1 AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("copies").cast("int").alias("_copies")))
     copies = F.coalesce("_copies", F.lit(1))
-    return (docs.join(changed, "doc_id", "left")
+    # the changed documents grow with the corpus, so both sides are sorted by doc_id at every size
+    return (docs.join(changed.hint("merge"), "doc_id", "left")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(docs.columns))
 
 
