@@ -19,6 +19,7 @@ from ..operators.joins import materialize
 from .common import read_table
 
 SAMPLE_DOCUMENTS = 10_000   # labelled documents that the models learn from, at most
+PARTITIONS = 6              # of the sample
 FOLDS = 3
 FEATURES = 20_000           # words and word beginnings, the commonest of the sample
 MIN_DOCUMENTS = 5           # of the sample must have a feature
@@ -51,7 +52,8 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
     rows = materialize(rows.select("key", *categories, _terms("text").alias("terms")))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="terms_vector", vocabSize=FEATURES, minDF=MIN_DOCUMENTS, binary=True).fit(rows)
-    rows = materialize(vectorizer.transform(rows).drop("terms"))
+    # the sample is small: few partitions keep each of the solver's many passes short
+    rows = materialize(vectorizer.transform(rows).drop("terms").coalesce(PARTITIONS)).coalesce(PARTITIONS)
     fold = F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(FOLDS))
     chain: list[tuple[str, LogisticRegressionModel]] = []
     for place, category in enumerate(categories):
@@ -61,7 +63,7 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
         chain.append((category, learner.fit(ready)))
         if place + 1 < len(categories):
             held_out = [_probability(learner.fit(ready.where(fold != k)), ready.where(fold == k), f"p_{category}") for k in range(FOLDS)]
-            rows = materialize(reduce(DataFrame.unionByName, held_out))
+            rows = materialize(reduce(DataFrame.unionByName, held_out).coalesce(PARTITIONS)).coalesce(PARTITIONS)
     return vectorizer, chain
 
 
