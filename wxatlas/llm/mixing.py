@@ -8,6 +8,7 @@ times, so that the domains' expected tokens match their targets.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ TELLING_WORDS = 800        # words whose presence is looked at
 MIN_DOCUMENTS = 8          # of the sample must have such a word
 STEPS = 25                 # gradient steps at most
 TOLERANCE = 0.002          # of all tokens: the largest miss of a target that ends the steps
-TARGETS = {"good": 0.92, "poor": 0.08, "toxic": 0.0}
+TARGETS = {"good": 0.88, "poor": 0.12, "toxic": 0.0}
 
 
 def _words(text: str) -> Column:
@@ -29,8 +30,9 @@ def _words(text: str) -> Column:
 
 
 def telling_words(documents: DataFrame, labelled: DataFrame, domains: list[str], key: str, text: str) -> tuple[list[tuple], list[float]]:
-    """The words that tell domains apart, with the log-odds that each gives each domain, and
-    the log of each domain's share.  ``labelled`` has the key and ``domain``."""
+    """The words that tell domains apart, with the log-odds of each in each domain, and the
+    log-probability of each domain for a text without any of them.  ``labelled`` has the key
+    and ``domain``."""
     sample = materialize(labelled.where(F.col("domain").isin(*domains) & F.col(key).isNotNull())
                          .orderBy(F.xxhash64(key), key).limit(SAMPLE_DOCUMENTS).select(F.col(key).alias("key"), "domain"))
     sizes = dict(sample.groupBy("domain").count().collect())
@@ -40,11 +42,16 @@ def telling_words(documents: DataFrame, labelled: DataFrame, domains: list[str],
     counts = present.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)])
     seen = reduce(Column.__add__, [F.col(f"n{i}") for i in range(len(domains))])
     overall = (seen + 1) / (total + 2)
-    odds = [F.log(((F.col(f"n{i}") + overall) / (sizes.get(d, 0) + 1)) / overall) for i, d in enumerate(domains)]
+    given = [(F.col(f"n{i}") + overall) / (sizes.get(d, 0) + 1) for i, d in enumerate(domains)]
+    odds = [F.log(g / overall) for g in given]
     # worth: how much the word's presence says about the domain, summed over the sample
     worth = reduce(Column.__add__, [F.col(f"n{i}") * o for i, o in enumerate(odds)])
-    chosen = counts.where(seen >= MIN_DOCUMENTS).orderBy(F.desc(worth), "word").limit(TELLING_WORDS).select("word", *odds).collect()
-    return [tuple(r) for r in chosen], [sizes.get(d, 0) / max(1, total) for d in domains]
+    chosen = counts.where(seen >= MIN_DOCUMENTS).orderBy(F.desc(worth), "word").limit(TELLING_WORDS).select(
+        "word", *[F.log(g / (1 - g)) for g in given], *[F.log(1 - g) for g in given]).collect()
+    count = len(domains)
+    without = [sum(r[1 + count + i] for r in chosen) for i in range(count)]
+    return ([tuple(r[:1 + count]) for r in chosen],
+            [math.log(max(sizes.get(d, 0) / max(1, total), 1e-9)) + w for d, w in zip(domains, without)])
 
 
 def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -61,7 +68,7 @@ def domain_posteriors(documents: DataFrame, labelled: DataFrame, domains: list[s
     sums = (rows.select("row", F.explode("telling").alias("word")).join(table, "word")
             .groupBy("row").agg(*[F.sum(o).alias(o) for o in odds]))
     joined = rows.drop("telling").join(sums, "row", "left")
-    logs = [F.coalesce(F.col(o), F.lit(0.0)) + F.log(F.lit(max(share, 1e-9))) for o, share in zip(odds, shares)]
+    logs = [F.coalesce(F.col(o), F.lit(0.0)) + F.lit(share) for o, share in zip(odds, shares)]
     scores = joined.select("row", "key", "tokens", *[x.alias(f"l{i}") for i, x in enumerate(logs)])
     top = F.greatest(*[F.col(f"l{i}") for i in range(len(domains))]) if len(domains) > 1 else F.col("l0")
     raised = [F.exp(F.col(f"l{i}") - top) for i in range(len(domains))]
@@ -99,8 +106,7 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
 
     ``copies`` is how often the row appears in the mixture: its rate, rounded up or down at
     random by the hash of its key, but at least once from a rate of a half on.  Texts that
-    are null or blank have no tokens; their probabilities are the domains' shares among the
-    labelled documents.  Labels outside ``targets`` and of unknown documents are not used.
+    are null or blank have no tokens and the probabilities of a text without telling words.  Labels outside ``targets`` and of unknown documents are not used.
     """
     domains = list(targets)
     rated = fit_rates(materialize(domain_posteriors(documents, labelled, domains, key, text)), list(targets.values()))
