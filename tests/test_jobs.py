@@ -116,9 +116,11 @@ def test_incremental_jobs(spark, request, which):
 def test_resumable_load_stops_and_resumes(spark, odd_dir):
     observations = TableSet(spark, odd_dir).observations
     target = tempfile.mkdtemp(prefix="wxatlas-load-")
-    incremental.resumable_clean_load(spark, observations, target, max_rows=3000, stop_after=2)
-    incremental.resumable_clean_load(spark, observations, target, max_rows=3000, stop_after=3)
-    result = incremental.resumable_clean_load(spark, observations, target, max_rows=3000)
+    # a first run that stops early and lacks files: rows of the same days and of earlier ones land later
+    partial = observations.where("hash(station, observation_date) % 3 != 0")
+    incremental.resumable_clean_load(spark, partial, target, stop_after=2)
+    incremental.resumable_clean_load(spark, observations, target, stop_after=3)
+    result = incremental.resumable_clean_load(spark, observations, target)
     log = incremental.CommitLog(spark, target).records()
     assert len(log) > 5 and [r["seq"] for r in log] == list(range(len(log)))
     assert_same_rows(result.collect(), duck(odd_dir, incremental.RESUMABLE_CLEAN_LOAD_SQL), "resumed")
@@ -127,13 +129,13 @@ def test_resumable_load_stops_and_resumes(spark, odd_dir):
 def test_upsert_stops_resumes_and_reapplies(spark, odd_dir):
     observations = TableSet(spark, odd_dir).observations
     target = tempfile.mkdtemp(prefix="wxatlas-upsert-")
-    incremental.upsert_latest(spark, observations, target, max_rows=4000, stop_after=2)
-    final = incremental.upsert_latest(spark, observations, target, max_rows=4000)
+    incremental.upsert_latest(spark, observations.where("hash(station) % 3 != 0"), target, stop_after=2)
+    final = incremental.upsert_latest(spark, observations, target)
     expected = duck(odd_dir, feed.LATEST_OBSERVATION_VERSIONS_SQL)
     assert_same_rows(final.collect(), expected, "upsert")
     # applying every batch again to the final target changes nothing
     again = tempfile.mkdtemp(prefix="wxatlas-upsert-again-")
-    incremental.upsert_latest(spark, final.unionByName(observations), again, max_rows=10 ** 9)
+    incremental.upsert_latest(spark, final.unionByName(observations), again)
     assert_same_rows(incremental.upsert_latest(spark, observations, again).collect(), expected, "reapplied")
 
 

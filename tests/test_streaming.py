@@ -75,3 +75,19 @@ def test_restart_with_new_arrivals(spark, odd_dir, arrivals, name):
     _land(arrivals, landing)
     result = job(spark, feed.feed_stream(spark, landing, max_files_per_trigger=3), out, ckpt, station_map)
     assert_same_rows(result.collect(), duck(odd_dir, sql), name)
+
+
+def test_streams_read_a_folder_count_late_files_and_resume(spark, small_dir, tmp_path):
+    from wxatlas.streaming import queries
+
+    rows = spark.read.parquet(f"{small_dir}/observations.parquet").repartition(3, "station")
+    late = rows.where("received_at < '2005-01-01'")
+    tables, target = str(tmp_path / "tables"), str(tmp_path / "target")
+    # the newest arrivals land first and the oldest in a later run
+    rows.where("received_at >= '2005-01-01'").write.parquet(f"{tables}/observations.parquet")
+    queries.stream_arrival_lateness(spark, tables, f"{target}/late")
+    queries.stream_dedup_deliveries(spark, tables, f"{target}/dedup")
+    late.write.mode("append").parquet(f"{tables}/observations.parquet")
+    counted = queries.stream_arrival_lateness(spark, tables, f"{target}/late")
+    assert counted.selectExpr("sum(rows)").first()[0] == rows.count()
+    assert queries.stream_dedup_deliveries(spark, tables, f"{target}/dedup").count() == rows.distinct().count()

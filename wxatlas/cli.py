@@ -1,14 +1,14 @@
 """Run one job from the command line, e.g. with spark-submit:
 
-    spark-submit -m wxatlas.cli box_totals --tables /data/weather --output /data/out/box_totals
+    spark-submit run_job.py box_totals --tables /data/weather --output /data/out/box_totals
 
 The job reads the parquet tables of ``--tables`` (observations.parquet, gazetteer.parquet,
 country_info.parquet, landing_lines.parquet) and writes its result to ``--output``.
 
 The two whole jobs also run on delivered delimited files:
 
-    spark-submit -m wxatlas.cli files-grid --weather W.csv --places P.txt --output /out/grid
-    spark-submit -m wxatlas.cli files-box --weather W.csv --places P.txt --output /out/db --database weather
+    spark-submit run_job.py files-grid --weather W.csv --places P.txt --output /out/grid
+    spark-submit run_job.py files-box --weather W.csv --places P.txt --output /out/db --database weather
 """
 
 from __future__ import annotations

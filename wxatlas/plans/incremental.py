@@ -1,9 +1,10 @@
 """Batch loads of the feed in arrival order that can stop and resume.
 
-Batches are the UTC calendar days of ``received_at``.  Consecutive days are grouped
-into commits of at most ``max_rows`` rows (a day is never split).  A commit first
-writes its data, then its record in the commit log; a restart reads the log and goes
-on after the last recorded commit, replacing any data a stopped commit left behind.
+Batches are the UTC calendar days of ``received_at``; a commit takes the days of one
+calendar period.  It first writes its data, then its record with the number of rows in the
+commit log.  A later run compares each period's rows with the log: a period that is new, or
+has grown through late files or a day that had not ended, is loaded again as a whole and
+takes the place of its earlier load.
 The log and the data live in one folder, normally under the session's shared
 checkpoint folder, so a new driver can resume the work.
 """
@@ -23,32 +24,17 @@ from ..session import work_dir
 from ..sources.files import read_parquet, write_parquet
 from ..sources.tables import TableSet
 
-# Rows per commit: large commits amortise the per-commit work.
-DEFAULT_MAX_ROWS = 20_000_000
+PERIOD = "year"  # of arrival; "month" suits a feed whose years are too large to redo
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def arrival_days(feed: DataFrame) -> list[tuple[dt.date, int]]:
-    """(UTC arrival day, rows) in day order.  One row per calendar day reaches the
-    driver, however large the feed."""
-    rows = (feed.groupBy(utc_day(F.col("received_at")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
-            .orderBy("day").collect())
-    return [(r.day, r.n) for r in rows]
-
-
-def plan_commits(days: list[tuple[dt.date, int]], max_rows: int) -> list[tuple[dt.date, dt.date]]:
-    """Group consecutive arrival days into commits of at most ``max_rows`` rows."""
-    commits, start, last, total = [], None, None, 0
-    for day, n in days:
-        if start is not None and total + n > max_rows:
-            commits.append((start, last))
-            start, total = None, 0
-        if start is None:
-            start = day
-        last, total = day, total + n
-    if start is not None:
-        commits.append((start, last))
-    return commits
+def arrival_periods(feed: DataFrame, period: str) -> list[tuple[dt.date, dt.date, int]]:
+    """(first day, last day, rows) of every calendar ``period`` with arrivals, in order.
+    One row per period reaches the driver, however large the feed."""
+    day = utc_day(F.col("received_at"))
+    rows = (feed.groupBy(F.trunc(day, period).alias("first")).agg(F.max(day).alias("last"), F.count(F.lit(1)).alias("n"))
+            .orderBy("first").collect())
+    return [(r["first"], r["last"], r["n"]) for r in rows]
 
 
 def _day_range(feed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -71,7 +57,7 @@ class CommitLog:
 
     def records(self) -> list[dict]:
         try:
-            rows = self.spark.read.schema("seq long, first string, last string, data string").json(
+            rows = self.spark.read.schema("seq long, first string, last string, rows long, data string").json(
                 f"{self.path}/*").collect()
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -79,34 +65,30 @@ class CommitLog:
             raise
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
-    def record(self, seq: int, first: dt.date, last: dt.date, data: str) -> None:
-        row = [(seq, first.isoformat(), last.isoformat(), data)]
-        (self.spark.createDataFrame(row, "seq long, first string, last string, data string")
+    def record(self, seq: int, first: dt.date, last: dt.date, rows: int, data: str) -> None:
+        row = [(seq, first.isoformat(), last.isoformat(), rows, data)]
+        (self.spark.createDataFrame(row, "seq long, first string, last string, rows long, data string")
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/{seq:010d}"))
 
 
-def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, max_rows: int = DEFAULT_MAX_ROWS,
+def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, period: str = PERIOD,
                 stop_after: int | None = None) -> list[dict]:
-    """Apply ``apply(batch_rows, seq, previous_records) -> data path`` to every commit not
-    yet in the log, in arrival order.  ``stop_after`` ends the run after that many new
-    commits, as a stopped job would."""
+    """Apply ``apply(batch_rows, seq, previous_records) -> data path`` to every period whose
+    rows are not all in the log, in arrival order.  ``stop_after`` ends the run after that
+    many new commits, as a stopped job would."""
     log = CommitLog(spark, folder)
     done = log.records()
-    last_day = dt.date.fromisoformat(done[-1]["last"]) if done else None
-    pending = [(d, n) for d, n in arrival_days(feed) if last_day is None or d > last_day]
-    ran = 0
-    for first, last in plan_commits(pending, max_rows):
-        if stop_after is not None and ran >= stop_after:
-            break
-        seq = (done[-1]["seq"] + 1) if done else 0
+    loaded = {r["first"]: r["rows"] for r in done}
+    pending = [x for x in arrival_periods(feed, period) if loaded.get(x[0].isoformat()) != x[2]]
+    for first, last, rows in pending[:stop_after]:
+        seq = done[-1]["seq"] + 1 if done else 0
         data = apply(_day_range(feed, first, last), seq, done)
-        log.record(seq, first, last, data)
-        done.append({"seq": seq, "first": first.isoformat(), "last": last.isoformat(), "data": data})
-        ran += 1
+        log.record(seq, first, last, rows, data)
+        done.append({"seq": seq, "first": first.isoformat(), "last": last.isoformat(), "rows": rows, "data": data})
     return done
 
 
-def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, max_rows: int = DEFAULT_MAX_ROWS,
+def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, period: str = PERIOD,
                          stop_after: int | None = None) -> DataFrame:
     """Append the cleaned feed to ``folder/data`` batch by batch; returns the target,
     every delivered row exactly once."""
@@ -115,8 +97,8 @@ def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, max_
         write_parquet(prepare.clean_observations(rows, keep_received_at=True), path)
         return path
 
-    done = run_commits(spark, feed, folder, apply, max_rows, stop_after)
-    return _union_of(spark, [r["data"] for r in done], feed)
+    done = run_commits(spark, feed, folder, apply, period, stop_after)
+    return _union_of(spark, list({r["first"]: r["data"] for r in done}.values()), feed)
 
 
 def _year_part() -> Column:
@@ -125,7 +107,7 @@ def _year_part() -> Column:
     return F.coalesce(F.year(observation_day(F.col("observation_date"))), F.lit(0))
 
 
-def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, max_rows: int = DEFAULT_MAX_ROWS,
+def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, period: str = PERIOD,
                   stop_after: int | None = None) -> DataFrame:
     """Merge the feed batch by batch into a target keyed by (station, observation_date).
 
@@ -156,7 +138,7 @@ def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, max_rows: i
         current.update({p: f"{path}/year_part={p}" for p in touched})
         return json.dumps(current, sort_keys=True)
 
-    done = run_commits(spark, feed, folder, apply, max_rows, stop_after)
+    done = run_commits(spark, feed, folder, apply, period, stop_after)
     current = manifest(done)
     if not current:
         return versions.latest_versions(feed.limit(0))

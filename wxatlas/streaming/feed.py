@@ -91,12 +91,10 @@ def by_date_late_cutoff_stream(spark: SparkSession, stream: DataFrame, station_m
     return _compacted(sink, ["country_code", "observation_date"], cols)
 
 
-def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                 delay: str = "2 days") -> DataFrame:
-    """Pass each distinct row once.  Exact repeats share their ``received_at``, so the
-    deduplication state can be dropped once the watermark passes that time: a repeat
-    arriving later is behind the watermark and is dropped with it."""
-    distinct = stream.withWatermark("received_at", delay).dropDuplicates(FEED_COLUMNS)
+def dedup_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Pass each distinct row once, however late its file lands.  A watermark would also drop
+    first deliveries that land late, so the state keeps every distinct row."""
+    distinct = stream.dropDuplicates(FEED_COLUMNS)
     _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     return spark.read.parquet(out).select(*FEED_COLUMNS)
 
@@ -111,23 +109,21 @@ def latest_versions_stream(spark: SparkSession, stream: DataFrame, out: str, che
 
 
 def arrival_lateness_stream(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str,
-                            late_days: int = LATE_AFTER_DAYS, delay: str = "2 days") -> DataFrame:
+                            late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per UTC arrival day: rows, undated rows, rows more than ``late_days`` late and the
-    largest whole-day delay.  Days are event-time windows on ``received_at``; the
-    watermark lets the state of finished days go."""
+    largest whole-day delay.  The state is one row per day, so it is kept for good and
+    counts files that land late."""
     day = observation_day(F.col("observation_date"))
     delay_s = seconds_after_midnight(F.col("received_at"), day)
-    rows = stream.withWatermark("received_at", delay).select(
-        F.window("received_at", "1 day").alias("_w"), day.isNull().alias("_undated"),
+    rows = stream.select(
+        utc_day(F.col("received_at")).alias("arrival_date"), day.isNull().alias("_undated"),
         (day.isNotNull() & (delay_s > F.lit(late_days * SECONDS_PER_DAY))).alias("_late"),
         F.when(day.isNotNull(), F.floor(delay_s / F.lit(SECONDS_PER_DAY))).alias("_delay"))
-    summary = rows.groupBy("_w").agg(
+    summary = rows.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("_undated").cast("long")).alias("bad_date_rows"),
         F.sum(F.col("_late").cast("long")).alias("late_rows"), F.max("_delay").cast("int").alias("max_delay_days"))
-    out_rows = summary.select(utc_day(F.col("_w.start")).alias("arrival_date"), "rows", "bad_date_rows",
-                              "late_rows", "max_delay_days")
     sink = BatchLogSink(spark, out)
-    _run(out_rows.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
+    _run(summary.writeStream.outputMode("update").foreachBatch(sink.write), checkpoint)
     return _compacted(sink, ["arrival_date"], ["arrival_date", "rows", "bad_date_rows", "late_rows", "max_delay_days"])
 
 

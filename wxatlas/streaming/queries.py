@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables: the observations table is the arriving file.
 
-Each runner streams the ``observations.parquet`` file of the folder through its job
-into fresh output and checkpoint folders under the session's checkpoint folder, and
-returns the result table.
+Each runner streams ``observations.parquet``, a file or a folder of part files, through its
+job and returns the result table.  Output and checkpoint go to ``target``, where a later run
+resumes, or else to a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ from ..session import work_dir
 from ..sources.tables import TableSet
 from . import feed
 
-OBSERVATIONS_FILE = "observations.parquet"
+# braces make it a pattern, which a file stream resolves to a single file as well as to a folder
+OBSERVATIONS = "{observations.parquet}"
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = work_dir(spark, name)
+def _folders(spark: SparkSession, name: str, target: str | None) -> tuple[str, str]:
+    root = target or work_dir(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.feed_stream(spark, tables_dir, OBSERVATIONS_FILE)
+    return feed.feed_stream(spark, f"{tables_dir}/{OBSERVATIONS}")
 
 
 def _fixed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,41 +33,41 @@ def _fixed_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.fixed_box_map(t.observations, t.gazetteer)
 
 
-def stream_clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_clean_observations(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Arriving observations cleaned into an append-only table."""
-    return feed.clean_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-clean"))
+    return feed.clean_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-clean", target))
 
 
-def stream_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_country_totals(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Running per-country totals, stations mapped by a fixed box station map."""
     return feed.country_totals_stream(spark, _stream(spark, tables_dir), _fixed_map(spark, tables_dir),
-                                      *_folders(spark, "stream-totals"))
+                                      *_folders(spark, "stream-totals", target))
 
 
-def stream_by_date_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_by_date_late_cutoff(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Per-country daily temperatures ignoring rows more than 30 days late."""
     return feed.by_date_late_cutoff_stream(spark, _stream(spark, tables_dir), _fixed_map(spark, tables_dir),
-                                           *_folders(spark, "stream-by-date"))
+                                           *_folders(spark, "stream-by-date", target))
 
 
-def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_deliveries(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Each distinct delivered row once."""
-    return feed.dedup_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-dedup"))
+    return feed.dedup_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-dedup", target))
 
 
-def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Current version of every station-day."""
-    return feed.latest_versions_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-latest"))
+    return feed.latest_versions_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-latest", target))
 
 
-def stream_arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_arrival_lateness(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Rows, undated rows and late rows per arrival day."""
-    return feed.arrival_lateness_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-lateness"))
+    return feed.arrival_lateness_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-lateness", target))
 
 
-def stream_new_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_new_stations(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Each station id once, as it first arrived."""
-    return feed.new_stations_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-new"))
+    return feed.new_stations_stream(spark, _stream(spark, tables_dir), *_folders(spark, "stream-new", target))
 
 
 STREAM_CLEAN_OBSERVATIONS_SQL = """
