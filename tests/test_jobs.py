@@ -122,7 +122,7 @@ def test_resumable_load_stops_and_resumes(spark, odd_dir):
     incremental.resumable_clean_load(spark, observations, target, stop_after=3)
     result = incremental.resumable_clean_load(spark, observations, target)
     log = incremental.CommitLog(spark, target).records()
-    assert len(log) > 5 and [r["seq"] for r in log] == list(range(len(log)))
+    assert len(log) > 3 and [r["seq"] for r in log] == list(range(len(log)))
     assert_same_rows(result.collect(), duck(odd_dir, incremental.RESUMABLE_CLEAN_LOAD_SQL), "resumed")
 
 

@@ -24,15 +24,16 @@ from ..session import work_dir
 from ..sources.files import read_parquet, write_parquet
 from ..sources.tables import TableSet
 
-PERIOD = "year"  # of arrival; "month" suits a feed whose years are too large to redo
+YEARS = 10  # of arrival in a commit, by the calendar; 1 suits a feed whose decades are too large to redo
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def arrival_periods(feed: DataFrame, period: str) -> list[tuple[dt.date, dt.date, int]]:
-    """(first day, last day, rows) of every calendar ``period`` with arrivals, in order.
+def arrival_periods(feed: DataFrame, years: int) -> list[tuple[dt.date, dt.date, int]]:
+    """(first day, last day, rows) of every ``years`` calendar years with arrivals, in order.
     One row per period reaches the driver, however large the feed."""
     day = utc_day(F.col("received_at"))
-    rows = (feed.groupBy(F.trunc(day, period).alias("first")).agg(F.max(day).alias("last"), F.count(F.lit(1)).alias("n"))
+    first = F.make_date((F.floor(F.year(day) / years) * years).cast("int"), F.lit(1), F.lit(1))
+    rows = (feed.groupBy(first.alias("first")).agg(F.max(day).alias("last"), F.count(F.lit(1)).alias("n"))
             .orderBy("first").collect())
     return [(r["first"], r["last"], r["n"]) for r in rows]
 
@@ -71,7 +72,7 @@ class CommitLog:
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/{seq:010d}"))
 
 
-def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, period: str = PERIOD,
+def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, years: int = YEARS,
                 stop_after: int | None = None) -> list[dict]:
     """Apply ``apply(batch_rows, seq, previous_records) -> data path`` to every period whose
     rows are not all in the log, in arrival order.  ``stop_after`` ends the run after that
@@ -79,7 +80,7 @@ def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, period
     log = CommitLog(spark, folder)
     done = log.records()
     loaded = {r["first"]: r["rows"] for r in done}
-    pending = [x for x in arrival_periods(feed, period) if loaded.get(x[0].isoformat()) != x[2]]
+    pending = [x for x in arrival_periods(feed, years) if loaded.get(x[0].isoformat()) != x[2]]
     for first, last, rows in pending[:stop_after]:
         seq = done[-1]["seq"] + 1 if done else 0
         data = apply(_day_range(feed, first, last), seq, done)
@@ -88,7 +89,7 @@ def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, period
     return done
 
 
-def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, period: str = PERIOD,
+def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, years: int = YEARS,
                          stop_after: int | None = None) -> DataFrame:
     """Append the cleaned feed to ``folder/data`` batch by batch; returns the target,
     every delivered row exactly once."""
@@ -97,7 +98,7 @@ def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, peri
         write_parquet(prepare.clean_observations(rows, keep_received_at=True), path)
         return path
 
-    done = run_commits(spark, feed, folder, apply, period, stop_after)
+    done = run_commits(spark, feed, folder, apply, years, stop_after)
     return _union_of(spark, list({r["first"]: r["data"] for r in done}.values()), feed)
 
 
@@ -107,7 +108,7 @@ def _year_part() -> Column:
     return F.coalesce(F.year(observation_day(F.col("observation_date"))), F.lit(0))
 
 
-def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, period: str = PERIOD,
+def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, years: int = YEARS,
                   stop_after: int | None = None) -> DataFrame:
     """Merge the feed batch by batch into a target keyed by (station, observation_date).
 
@@ -138,7 +139,7 @@ def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, period: str
         current.update({p: f"{path}/year_part={p}" for p in touched})
         return json.dumps(current, sort_keys=True)
 
-    done = run_commits(spark, feed, folder, apply, period, stop_after)
+    done = run_commits(spark, feed, folder, apply, years, stop_after)
     current = manifest(done)
     if not current:
         return versions.latest_versions(feed.limit(0))
