@@ -24,7 +24,7 @@ from .common import read_table, text_slices
 
 SAMPLE_DOCUMENTS = 5_000    # labelled documents that the models learn from, at most
 FOLDS = 3
-FEATURES = 10_000           # words and word beginnings, the commonest of the sample
+FEATURES = 1_000            # words and word beginnings, those that tell most about the categories
 MIN_DOCUMENTS = 5           # of the sample must have a feature
 STEM = 5                    # letters of a word's beginning, which inflected forms share
 STEPS = 150                 # gradient steps for each model
@@ -97,15 +97,20 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
     rows = materialize(documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
                        .select(*[f"is_{i}" for i in range(len(categories))], F.pmod(F.xxhash64("key", F.lit("fold")), F.lit(FOLDS)).alias("fold"),
                                _terms("text").alias("terms")).withColumn("row", F.monotonically_increasing_id()))
-    common = (rows.select(F.explode("terms").alias("term")).where("term != ''").groupBy("term").count()
-              .where(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count"), "term").limit(FEATURES))
+    places = range(len(categories))
+    size = rows.agg(F.count("*").alias("n"), *[F.coalesce(F.avg(f"is_{i}"), F.lit(0.0)) for i in places]).first()
+    # how far a term's documents in a category depart from that category's share of the sample
+    telling = F.greatest(F.lit(0.0), F.lit(0.0), *[F.pow(F.col(f"n{i}") - F.col("n") * size[1 + i], 2) / (F.col("n") * (size[1 + i] * (1 - size[1 + i]) + 1e-9)) for i in places])
+    common = (rows.select(*[f"is_{i}" for i in places], F.explode("terms").alias("term")).where("term != ''")
+              .groupBy("term").agg(F.count("*").alias("n"), *[F.sum(f"is_{i}").alias(f"n{i}") for i in places])
+              .where(F.col("n") >= MIN_DOCUMENTS).orderBy(F.desc(telling), "term").limit(FEATURES))
     features = [r["term"] for r in common.collect()]
     sought = documents.sparkSession.createDataFrame(list(enumerate(features)), "place int, term string")
-    places = rows.select("row", F.explode("terms").alias("term")).join(F.broadcast(sought), "term").select("row", "place").toPandas()  # FEATURES rows
+    pairs = rows.select("row", F.explode("terms").alias("term")).join(F.broadcast(sought), "term").select("row", "place").toPandas()  # FEATURES rows
     facts = rows.drop("terms").orderBy("row").toPandas()
 
-    owner = np.searchsorted(facts["row"].to_numpy(np.int64), places["row"].to_numpy(np.int64))
-    found, fold = places["place"].to_numpy(np.int64), facts["fold"].to_numpy(np.int64)
+    owner = np.searchsorted(facts["row"].to_numpy(np.int64), pairs["row"].to_numpy(np.int64))
+    found, fold = pairs["place"].to_numpy(np.int64), facts["fold"].to_numpy(np.int64)
     before, weights = np.zeros((len(facts), 0)), []
     for i in range(len(categories)):
         truth = facts[f"is_{i}"].to_numpy(float)
