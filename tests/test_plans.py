@@ -54,6 +54,12 @@ def test_station_map_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan_text(box.box_enriched(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [box.box_totals, grid.grid_totals, nearest.nearest_town_totals], ids=lambda j: j.__name__)
+def test_totals_reduce_the_feed_before_its_join(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir), "simple")
+    assert "partial_max(tmax" in text[text.index("Join"):]
+
+
 def test_box_candidates_join_on_fine_blocks(spark, small_dir):
     text = plan_text(box.box_candidates(spark, small_dir), "simple")
     assert "_blat" in text and "_blon" in text

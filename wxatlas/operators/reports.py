@@ -26,6 +26,25 @@ def temperature_summary(enriched: DataFrame, keys: list, as_double: bool = True,
     return enriched.groupBy(*keys).agg(*aggs)
 
 
+def temperature_parts(clean: DataFrame, keys: list) -> DataFrame:
+    """Temperatures per group in parts that larger groups can combine.
+
+    Reducing the feed to one row per station before its country is joined keeps the feed
+    itself out of the join, however many rows one station holds.
+    """
+    middle = midpoint(F.col("tmax"), F.col("tmin"))
+    return clean.groupBy(*keys).agg(F.max("tmax").alias("tmax"), F.min("tmin").alias("tmin"), F.sum(middle).alias("middle_sum"),
+                                    F.count(middle).alias("middle_rows"), F.count(F.lit(1)).alias("rows"))
+
+
+def combined_measures(as_double: bool = True) -> list:
+    """Aggregates over ``temperature_parts`` that equal ``temperature_summary`` of their rows."""
+    tmax, tmin = F.max("tmax"), F.min("tmin")
+    if as_double:
+        tmax, tmin = tmax.cast("double"), tmin.cast("double")
+    return [tmax.alias("tmax"), tmin.alias("tmin"), F.try_divide(F.sum("middle_sum"), F.sum("middle_rows")).alias("mean")]
+
+
 def grid_totals(detail: DataFrame, marker: int = MISSING) -> DataFrame:
     """Per-country totals of the detail report: each measure over its own valid values
     (marker excluded); a country lacking any valid tmax, tmin or mean is dropped."""

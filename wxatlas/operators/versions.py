@@ -24,3 +24,13 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_v")
     return (feed.groupBy(*KEY).agg(best)
             .select(*[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in FEED_COLUMNS]))
+
+
+def latest_temperatures(feed: DataFrame) -> DataFrame:
+    """``latest_versions`` with the keys, tmax and tmin only.
+
+    The arrival and these two already decide which temperatures win, so nothing else of
+    the feed is read or shuffled.
+    """
+    best = F.max(F.struct(*VERSION_ORDER[:3])).alias("_v")
+    return feed.groupBy(*KEY).agg(best).select(*KEY, F.col("_v.tmax").alias("tmax"), F.col("_v.tmin").alias("tmin"))

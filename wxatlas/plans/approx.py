@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, models, versions
+from ..operators import approx, box, models, prepare, versions
 from ..operators.joins import materialize
 from ..sources.tables import TableSet
-from .box import box_enriched_of
+from .box import box_enriched_of, box_map_of
 from .sql_common import BOX_CTES
 
 SAMPLE_FRACTION = 0.1
@@ -43,10 +43,11 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM observations)"""
 def sampled_country_means(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
                           seed: int = SAMPLE_SEED) -> DataFrame:
     """Per-country mean temperature from a random sample of the observations, with the
-    sample size and a 95% interval; stations of the sample are matched by box."""
+    sample size and a 95% interval; the box map comes from all observations."""
     t = TableSet(spark, tables_dir)
-    sample = t.observations.sample(fraction=fraction, seed=seed)
-    return approx.sampled_means(box_enriched_of(sample, t.gazetteer), fraction)
+    station_map = box_map_of(t.observations, t.gazetteer)
+    sample = prepare.clean_observations(t.observations.sample(fraction=fraction, seed=seed))
+    return approx.sampled_means(box.attach_box_country(sample, station_map, materialized=True), fraction)
 
 
 def _days(spark, tables_dir) -> DataFrame:

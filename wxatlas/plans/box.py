@@ -31,6 +31,13 @@ def box_enriched_of(observations: DataFrame, gazetteer: DataFrame) -> DataFrame:
                                   materialized=True)
 
 
+def box_station_parts_of(observations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each station id's combined temperatures, once per box map row (NULL country when unmatched)."""
+    countries = box_map_of(observations, gazetteer).select(F.col("station").alias("_station"), "country_code")
+    stations = reports.temperature_parts(prepare.clean_observations(observations), ["station"])
+    return stations.join(countries, F.col("station") == F.col("_station"), "left")
+
+
 def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with -9999 in tmax and tmin replaced by NULL, every row kept."""
     return prepare.clean_observations(TableSet(spark, tables_dir).observations)
@@ -93,7 +100,8 @@ BOX_ENRICHED_SQL = BOX_CTES + "SELECT * FROM box_enriched"
 
 def box_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country maximum, minimum and mean temperature over all time."""
-    return reports.temperature_summary(box_enriched(spark, tables_dir), ["country_code"])
+    t = TableSet(spark, tables_dir)
+    return box_station_parts_of(t.observations, t.gazetteer).groupBy("country_code").agg(*reports.combined_measures())
 
 
 BOX_TOTALS_SQL = BOX_CTES + f"""
@@ -115,8 +123,10 @@ FROM box_enriched GROUP BY country_code, observation_date"""
 
 def by_calendar_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country temperatures by day of the year (MM-dd), pooling all years."""
-    enriched = box_enriched(spark, tables_dir).withColumn("month_day", month_day(F.col("observation_date")))
-    return reports.temperature_summary(enriched, ["country_code", "month_day"], as_double=False)
+    by_date = reports.temperature_parts(box_enriched(spark, tables_dir), ["country_code", "observation_date"])
+    # dates are parsed once per country and date, not once per row
+    return (by_date.withColumn("month_day", month_day(F.col("observation_date")))
+            .groupBy("country_code", "month_day").agg(*reports.combined_measures(as_double=False)))
 
 
 BY_CALENDAR_DAY_SQL = BOX_CTES + f"""
@@ -128,7 +138,7 @@ FROM box_enriched GROUP BY 1, 2"""
 def country_totals_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box totals with the country's name and continent, for publishing."""
     t = TableSet(spark, tables_dir)
-    totals = reports.temperature_summary(box_enriched_of(t.observations, t.gazetteer), ["country_code"])
+    totals = box_totals(spark, tables_dir)
     info = broadcast_if_small(t.country_info.select("country_code", "country_name", "continent"))
     return (totals.join(info, "country_code", "left")
             .select("country_code", "country_name", "continent", "tmax", "tmin", "mean"))
@@ -173,14 +183,12 @@ FROM box_station_map GROUP BY station HAVING count(*) > 1"""
 def continent_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature totals per country within its continent, per continent and worldwide."""
     t = TableSet(spark, tables_dir)
-    enriched = box_enriched_of(t.observations, t.gazetteer)
+    stations = box_station_parts_of(t.observations, t.gazetteer)
     info = broadcast_if_small(t.country_info.select("country_code", "continent"))
-    with_continent = enriched.join(info, "country_code", "left")
+    with_continent = stations.join(info, "country_code", "left")
     rolled = (with_continent
               .rollup("continent", "country_code")
-              .agg(F.max("tmax").cast("double").alias("tmax"), F.min("tmin").cast("double").alias("tmin"),
-                   F.avg((F.col("tmax").cast("double") + F.col("tmin").cast("double")) / 2).alias("mean"),
-                   F.count(F.lit(1)).alias("rows"),
+              .agg(*reports.combined_measures(), F.sum("rows").alias("rows"),
                    F.grouping_id("continent", "country_code").alias("_gid")))
     level = (F.when(F.col("_gid") == 0, "country").when(F.col("_gid") == 1, "continent").otherwise("world"))
     return rolled.select(level.alias("level"), "continent", "country_code", "tmax", "tmin", "mean", "rows")

@@ -18,7 +18,7 @@ def _enriched(spark, tables_dir) -> DataFrame:
 
 
 def _latest(spark, tables_dir) -> DataFrame:
-    return versions.latest_versions(TableSet(spark, tables_dir).observations)
+    return versions.latest_temperatures(TableSet(spark, tables_dir).observations)
 
 
 def country_month_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def frost_days_per_country_year(spark: SparkSession, tables_dir: str) -> DataFra
     """Station-days below freezing per country and year."""
     t = TableSet(spark, tables_dir)
     countries = materialize(box_map_of(t.observations, t.gazetteer).select("station", "country_code").distinct())
-    return climate.frost_days(versions.latest_versions(t.observations), countries)
+    return climate.frost_days(versions.latest_temperatures(t.observations), countries)
 
 
 FROST_DAYS_PER_COUNTRY_YEAR_SQL = BOX_CTES + "," + LATEST_CTE + f""",

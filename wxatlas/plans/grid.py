@@ -55,7 +55,11 @@ GRID_DETAIL_SQL = GRID_CTES + "SELECT * FROM grid_detail"
 
 def grid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country totals of the grid detail, each measure over its valid values."""
-    return reports.grid_totals(grid_detail(spark, tables_dir))
+    t = TableSet(spark, tables_dir)
+    stations = reports.temperature_parts(prepare.clean_observations(t.observations), ["station"])
+    countries = grid_map_of(t.observations, t.gazetteer).select("station", "country_code")
+    totals = stations.join(countries, "station").groupBy("country_code").agg(*reports.combined_measures())
+    return totals.where("tmax IS NOT NULL AND tmin IS NOT NULL AND mean IS NOT NULL")
 
 
 GRID_TOTALS_SQL = GRID_CTES + """

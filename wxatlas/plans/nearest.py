@@ -37,7 +37,10 @@ def _town_enriched(spark, tables_dir) -> DataFrame:
 
 def nearest_town_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-country temperatures with stations assigned by nearest town."""
-    return reports.temperature_summary(_town_enriched(spark, tables_dir), ["country_code"])
+    t = TableSet(spark, tables_dir)
+    stations = reports.temperature_parts(prepare.clean_observations(t.observations), ["station"])
+    towns = nearest_town_of(t.observations, t.gazetteer).select("station", "country_code")
+    return stations.join(towns, "station", "left").groupBy("country_code").agg(*reports.combined_measures())
 
 
 def nearest_town_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
