@@ -68,11 +68,12 @@ def _ending(word: Column) -> Column:
     return (F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS).cast("int")
 
 
-def pair_counts(texts: DataFrame, places: dict[bytes, int]) -> np.ndarray:
+def pair_counts(texts: DataFrame, places: dict[bytes, int], kind_by_place: np.ndarray) -> np.ndarray:
     """How often each kind of word follows each other kind: a square table of fixed size.
 
-    Kinds are the commonest words and then the endings' groups.  Tasks add up their own
-    table and hand on its filled cells, so what is shuffled is bounded for each task.
+    Kinds are the commonest words and then the endings' groups; ``kind_by_place`` has those
+    of the words in ``places``, then of each ending's group.  Tasks add up their own table
+    and hand on its filled cells, so what is shuffled is bounded for each task.
     """
     kinds = CLUSTERED_WORDS + ENDINGS
 
@@ -83,7 +84,7 @@ def pair_counts(texts: DataFrame, places: dict[bytes, int]) -> np.ndarray:
             for text in rows["text"].to_pylist():
                 words += _words(text)
             at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            at = np.where(at < 0, CLUSTERED_WORDS - 1 - at, at)
+            at = kind_by_place.take(np.where(at < 0, len(places) - 1 - at, at))
             table += np.bincount(at[:-1] * kinds + at[1:], minlength=kinds * kinds)
         filled = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], names=["cell", "n"])
@@ -162,11 +163,12 @@ def learn_model(texts: DataFrame) -> ClassModel:
     lookup = {bytes(w): i for i, w in enumerate(top["word"])}
     frequency = top["n"].to_numpy(np.int64) if len(top) else np.zeros(0, np.int64)
     clustered = {w: i for w, i in lookup.items() if i < CLUSTERED_WORDS}
-    pairs = pair_counts(texts, clustered)
-    of = exchange_classes(pairs)
     endings = np.array([zlib.crc32(w[-3:]) % ENDINGS for w in lookup], np.int64)
     place = np.arange(len(lookup))
-    class_by_place = np.concatenate([of[np.where(place < CLUSTERED_WORDS, place, CLUSTERED_WORDS + endings)], of[CLUSTERED_WORDS:]])
+    kind_by_place = np.append(np.where(place < CLUSTERED_WORDS, place, CLUSTERED_WORDS + endings), CLUSTERED_WORDS + np.arange(ENDINGS))
+    pairs = pair_counts(texts, lookup, kind_by_place)
+    of = exchange_classes(pairs)
+    class_by_place = of[kind_by_place]
 
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size, members = np.zeros(CLASSES), np.zeros(CLASSES)
