@@ -85,6 +85,25 @@ def test_imputation_beats_monthly_mean_on_held_out_days(spark, medium_dir):
     assert observed.where((F.col("tmax") != F.col("t0")) | (F.col("tmin") != F.col("t1"))).count() == 0
 
 
+def test_neighbours_fill_what_a_station_cannot(spark):
+    # made-up records: B stands next to A; C has no complete January day and no other station is near D
+    day = [dt.date(2001, 1, n) for n in range(1, 7)]
+    rows = [("A", d, 1, 100 + 10 * i, 20 + 10 * i, 1.0, 2.0) for i, d in enumerate(day)]
+    rows += [("B", d, 1, 200 + 10 * i, 120 + 10 * i, 1.1, 2.0) for i, d in enumerate(day[:5])] + [("B", day[5], 1, None, None, 1.1, 2.0)]
+    rows += [("C", day[0], 1, None, None, 1.0, 2.1), ("C", day[1], 1, None, 400, 1.0, 2.1)]
+    rows += [("D", day[0], 1, None, 10, 50.0, 60.0)]
+    days = spark.createDataFrame(rows, "station string, observation_day date, month int, tmax int, tmin int, "
+                                       "latitude double, longitude double")
+    filled = models.impute(days, models.fit_station_months(days), models.neighbour_pairs(days))
+    got = {(r.station, r.observation_date): (r.tmax, r.tmin, r.method) for r in filled.collect()}
+    assert len(got) == len(rows)
+    # B's means are 220 and 140; A stood 25 above its own means that day
+    assert got["B", day[5]] == (245, 165, "neighbours")
+    assert got["C", day[0]] == (150, 70, "neighbours")
+    assert got["C", day[1]] == (400, 400, "neighbours")  # the neighbours' 160 would lie below tmin
+    assert got["D", day[0]] == (None, 10, "none")
+
+
 def test_outlier_flags_on_built_rows(spark):
     # made-up station record: January days near 100, one impossible spike and one inverted day
     rng = random.Random(11)
@@ -106,6 +125,7 @@ def test_registered_models_run(spark, request, which):
     imputed = approx.impute_missing_temperatures(spark, small_dir)
     assert imputed.columns == ["station", "observation_date", "tmax", "tmin", "tmax_imputed", "tmin_imputed", "method"]
     assert imputed.count() > 0
+    assert imputed.where("(tmax_imputed OR tmin_imputed) AND tmax < tmin").count() == 0
     assert approx.temperature_outlier_flags(spark, small_dir).count() > 0
     sampled = approx.sampled_country_means(spark, small_dir)
     assert sampled.columns == ["country_code", "mean", "sampled_rows", "ci95", "fraction"]

@@ -65,36 +65,42 @@ def impute(days: DataFrame, fitted: DataFrame, neighbours: DataFrame) -> DataFra
     One side missing: the station's monthly mean of that side, moved by the pooled
     within-month slope times the other side's departure from its monthly mean.  Both missing: the
     station's monthly means, moved by the average same-day departure of its neighbours
-    from their own monthly means (just the monthly means without neighbours).  Values
-    keep the input unit and are rounded to it.
+    from their own monthly means (just the monthly means without neighbours).  A station
+    without a complete day in that calendar month takes its neighbours' average of the day.
+    Values keep the input unit and are rounded to it; a filled value never puts tmax below
+    tmin.
     """
     b_tmax, b_tmin = pooled_slopes(fitted)
     d = days.join(fitted, ["station", "month"], "left")
     one_max = F.col("m_tmax") + F.lit(b_tmax) * (F.col("tmin") - F.col("m_tmin"))
     one_min = F.col("m_tmin") + F.lit(b_tmin) * (F.col("tmax") - F.col("m_tmax"))
-    both_missing = d.where(F.col("tmax").isNull() & F.col("tmin").isNull()).select("station", "observation_day")
+    lacks_max, lacks_min, unfitted = F.col("tmax").isNull(), F.col("tmin").isNull(), F.col("m_tmax").isNull()
+    asking = d.where((lacks_max & lacks_min) | ((lacks_max | lacks_min) & unfitted)).select("station", "observation_day").distinct()
     nb_days = (days.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
                .join(fitted, ["station", "month"])
-               .select(F.col("station").alias("neighbour"), "observation_day",
+               .select(F.col("station").alias("neighbour"), "observation_day", F.col("tmax").alias("n_tmax"), F.col("tmin").alias("n_tmin"),
                        (F.col("tmax") - F.col("m_tmax")).alias("d_tmax"), (F.col("tmin") - F.col("m_tmin")).alias("d_tmin")))
-    departures = (both_missing.join(neighbours, "station")
+    departures = (asking.join(neighbours, "station")
                   .join(nb_days, ["neighbour", "observation_day"])
                   .groupBy("station", "observation_day")
-                  .agg(F.avg("d_tmax").alias("e_tmax"), F.avg("d_tmin").alias("e_tmin")))
+                  .agg(F.avg("d_tmax").alias("e_tmax"), F.avg("d_tmin").alias("e_tmin"),
+                       F.avg("n_tmax").alias("a_tmax"), F.avg("n_tmin").alias("a_tmin")))
     out = d.join(departures, ["station", "observation_day"], "left")
     both_max = F.col("m_tmax") + F.coalesce(F.col("e_tmax"), F.lit(0.0))
     both_min = F.col("m_tmin") + F.coalesce(F.col("e_tmin"), F.lit(0.0))
-    tmax = F.coalesce(F.col("tmax"), F.round(F.coalesce(one_max, both_max))).cast("int")
-    tmin = F.coalesce(F.col("tmin"), F.round(F.coalesce(one_min, both_min))).cast("int")
-    method = (F.when(F.col("tmax").isNotNull() & F.col("tmin").isNotNull(), F.lit("observed"))
-              .when(F.col("m_tmax").isNull(), F.lit("none"))
-              .when(F.col("tmax").isNotNull() | F.col("tmin").isNotNull(), F.lit("station_month"))
-              .when(F.col("e_tmax").isNotNull(), F.lit("neighbours"))
+    fill_max = F.round(F.coalesce(one_max, both_max, F.col("a_tmax"))).cast("int")
+    fill_min = F.round(F.coalesce(one_min, both_min, F.col("a_tmin"))).cast("int")
+    # greatest and least skip a NULL, so a side that can't be filled must stay NULL
+    tmax = F.when(~lacks_max, F.col("tmax")).when(fill_max.isNotNull(), F.greatest(fill_max, F.coalesce("tmin", fill_min)))
+    tmin = F.when(~lacks_min, F.col("tmin")).when(fill_min.isNotNull(), F.least(fill_min, F.coalesce("tmax", fill_min)))
+    method = (F.when(~lacks_max & ~lacks_min, F.lit("observed"))
+              .when(unfitted & F.col("a_tmax").isNull(), F.lit("none"))
+              .when(unfitted | (lacks_max & lacks_min & F.col("e_tmax").isNotNull()), F.lit("neighbours"))
               .otherwise(F.lit("station_month")))
     return out.select("station", F.col("observation_day").alias("observation_date"),
                       tmax.alias("tmax"), tmin.alias("tmin"),
-                      (F.col("tmax").isNull() & tmax.isNotNull()).alias("tmax_imputed"),
-                      (F.col("tmin").isNull() & tmin.isNotNull()).alias("tmin_imputed"),
+                      (lacks_max & tmax.isNotNull()).alias("tmax_imputed"),
+                      (lacks_min & tmin.isNotNull()).alias("tmin_imputed"),
                       method.alias("method"))
 
 
