@@ -181,3 +181,19 @@ def test_command_line_jobs(spark, small_dir):
     assert_same_rows(spark.read.parquet(f"{out}/totals").collect(), duck(small_dir, box.BOX_TOTALS_SQL), "cli")
     with pytest.raises(SystemExit):
         cli.main(["files-grid", "--output", f"{out}/grid"])
+
+
+def test_a_job_starts_through_spark_submit(spark, small_dir, tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    import pyspark
+    script = Path(__file__).parent.parent / "run_job.py"
+    submit = Path(pyspark.__file__).parent / "bin" / "spark-submit"
+    command = [str(submit), "--master", "local[2]", str(script), "box_totals", "--tables", small_dir,
+               "--output", str(tmp_path / "totals"), "--shuffle-partitions", "4"]
+    own = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYSPARK_PYTHON": sys.executable}
+    ended = subprocess.run(command, env=own, cwd=tmp_path, capture_output=True, text=True, timeout=240)
+    assert ended.returncode == 0, ended.stderr[-2000:]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "totals")).collect(), duck(small_dir, box.BOX_TOTALS_SQL), "submitted")
