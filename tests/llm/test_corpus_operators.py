@@ -154,3 +154,12 @@ def test_languages_scores_and_toxicity_of_built_texts(spark, documents, empty):
     rates = mixing.mixing_rates(table, labelled, {"fine": 1.0, "bad": 0.0}).join(labelled, "doc_id")
     assert rates.where("(domain = 'bad') != (copies = 0)").count() == 0
     assert mixing.mixing_rates(empty, labelled, {"fine": 1.0, "bad": 0.0}).count() == 0
+
+
+def test_good_text_is_repeated_until_it_has_its_share(spark):
+    # made-up texts: seven good ones to each poor one, told apart by their words
+    data = [(i, f"{'murk' if i % 8 == 0 else 'clear'} text", "poor" if i % 8 == 0 else "good") for i in range(2000)]
+    table = spark.createDataFrame(data, "doc_id long, text string, domain string")
+    mixed = mixing.mixing_rates(table, table.select("doc_id", "domain"), mixing.TARGETS).join(table, "doc_id")
+    total = {r["domain"]: r["n"] for r in mixed.groupBy("domain").agg(F.sum(F.col("copies") * F.col("tokens")).alias("n")).collect()}
+    assert abs(total["good"] / sum(total.values()) - 0.92) < 0.01
