@@ -163,3 +163,14 @@ def test_good_text_is_repeated_until_it_has_its_share(spark):
     mixed = mixing.mixing_rates(table, table.select("doc_id", "domain"), mixing.TARGETS).join(table, "doc_id")
     total = {r["domain"]: r["n"] for r in mixed.groupBy("domain").agg(F.sum(F.col("copies") * F.col("tokens")).alias("n")).collect()}
     assert abs(total["good"] / sum(total.values()) - 0.92) < 0.01
+
+
+def test_uncommon_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    # made-up words: all end alike, and only what stands around them tells the two kinds apart
+    monkeypatch.setattr(class_model, "CLUSTERED_WORDS", 5)
+    monkeypatch.setattr(class_model, "LOOKUP_WORDS", 30)
+    texts = [(f"the n{i % 40}xyz is a v{i * 7 % 40}xyz",) for i in range(800)]
+    model = class_model.learn_model(spark.createDataFrame(texts, "text string"))
+    classes = {bytes(r["word"]).decode(): int(model.class_by_number[r["number"]]) for r in model.words.collect()}
+    nouns, verbs = ({c for w, c in classes.items() if w.startswith(x) and w.endswith("xyz")} for x in "nv")
+    assert len(nouns) == len(verbs) == 1 and nouns != verbs

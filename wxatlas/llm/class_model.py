@@ -3,8 +3,9 @@
 Every word belongs to a class.  A text's probability is the product, over its words, of
 the class given the previous word's class and the word given its class.  Classes come from
 exchange clustering: words move between classes, one at a time, while that raises the
-probability of the training text.  Common words move on their own; the others move in
-groups that share their last letters.
+probability of the training text.  The commonest words move first, the others with them in
+groups that share their last letters.  Then each of the others moves on its own, until few
+still do.
 """
 
 from __future__ import annotations
@@ -15,16 +16,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
 from .common import in_fold, read_table, text_slices
 
-CLUSTERED_WORDS = 1_000   # the commonest words, each with a place of its own in the clustering
+CLUSTERED_WORDS = 1_000   # the commonest words, which choose their classes first
 ENDINGS = 250             # groups of other words, by a hash of their last three bytes
 CLASSES = 40
-SWEEPS = 8                # rounds over all words, at most, in which words change class
+SWEEPS = 8                # rounds over the commonest words and the groups, at most
+ROUNDS = 12               # rounds over all other words, at most; half of them have their turn in each
+SETTLED = 0.01            # share of all words: fewer moves in a round end the search
+UNSEEN = 0.1              # added to the count of each pair of classes when words choose theirs
+LISTED = 4_000_000        # neighbours in a row of the neighbour lists, about
 LOOKUP_WORDS = 100_000    # common words whose counts every task holds; the others' counts are joined
 FLUSH_WORDS = 400_000     # distinct words that a task counts before it hands them on
 PRIOR = 20.0              # weight of the classes' overall shares in the transition probabilities
@@ -61,38 +67,213 @@ class _Places(dict):
     """Places of common words; a word that is not among them gets -1 less its ending's group."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - zlib.crc32(word[-3:]) % ENDINGS
+        return -1 - _ending(word)
 
 
-def _ending(word: Column) -> Column:
-    return (F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS).cast("int")
+def _ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
-def pair_counts(texts: DataFrame, places: dict[bytes, int], kind_by_place: np.ndarray) -> np.ndarray:
-    """How often each kind of word follows each other kind: a square table of fixed size.
+def numbered(counts: DataFrame) -> DataFrame:
+    """The stored table ``counts`` with a ``number`` for each word, from 0 on without gaps."""
+    part = F.shiftright("row", 33)
+    sizes = dict(counts.groupBy(part.cast("int")).count().collect())
+    before, starts = 0, []
+    for i in range(max(sizes, default=0) + 1):
+        starts.append(before)
+        before += sizes.get(i, 0)
+    start = F.element_at(F.lit(starts).cast("array<long>"), part.cast("int") + 1)
+    return counts.select("word", "n", (start + F.col("row").bitwiseAND(F.lit((1 << 33) - 1))).cast("int").alias("number"))
+
+
+def look_up(texts: DataFrame, words: DataFrame, lookup: dict[bytes, int], codes: np.ndarray, frequency: np.ndarray) -> DataFrame:
+    """``texts`` (key, text) with a code for each of their words.
 
-    Kinds are the commonest words and then the endings' groups; ``kind_by_place`` has those
-    of the words in ``places``, then of each ending's group.  Tasks add up their own table
-    and hand on its filled cells, so what is shuffled is bounded for each task.
+    ``codes`` has those of the common words by place, then of each ending's group.  The
+    other words are joined with ``words``: ``found`` has where they stand and their numbers.
+    ``emitted`` sums log10 of one more than each word's count, over the ``n_known`` words.
     """
-    kinds = CLUSTERED_WORDS + ENDINGS
+    frequency = np.log10(frequency + 1.0)
 
-    def count(batches):
-        table, known = np.zeros(kinds * kinds, np.int64), _Places(places)
+    def codes_of(batches):
+        known = _Places(lookup)
         for rows in text_slices(batches):
-            words = [END]
+            words, lengths = [], []
             for text in rows["text"].to_pylist():
-                words += _words(text)
+                own = _words(text)
+                words += own
+                lengths.append(len(own))
             at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            at = kind_by_place.take(np.where(at < 0, len(places) - 1 - at, at))
-            table += np.bincount(at[:-1] * kinds + at[1:], minlength=kinds * kinds)
-        filled = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], names=["cell", "n"])
+            ends = np.cumsum(lengths)
+            starts = ends - lengths
+            common = at >= 0
+            rare = np.flatnonzero(~common)
+            emitted = np.zeros(len(at))
+            emitted[common] = frequency[at[common]]
+            own = codes.take(np.where(common, at, len(lookup) - 1 - at))
+            offsets = np.append(0, np.searchsorted(rare, ends)).astype(np.int32)
+            within = rare - np.repeat(starts, np.diff(offsets))
+            unknown = pa.StructArray.from_arrays([pa.array(within.astype(np.int32)), pa.array([words[i] for i in rare.tolist()], pa.binary())], names=["at", "word"])
+            yield pa.RecordBatch.from_arrays([
+                rows["key"], pa.array(np.array(lengths, np.int64)), pa.array(np.add.reduceat(common, starts, dtype=np.int64)),
+                pa.array(np.add.reduceat(emitted, starts)), pa.array([own[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(offsets), unknown)], names=["key", "n_tokens", "n_common", "emitted", "codes", "rare"])
+
+    kind = texts.schema["key"].dataType.simpleString()
+    parts = texts.select("key", "text").mapInArrow(
+        codes_of, f"key {kind}, n_tokens long, n_common long, emitted double, codes binary, rare array<struct<at: int, word: binary>>")
+    # the written table fixes the row numbers, which keep apart rows that share a key
+    parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()))
+    rare = (parts.select("row", F.inline("rare")).join(words, "word").groupBy("row")
+            .agg(F.collect_list(F.struct("at", "number")).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("rare_emitted")))
+    return parts.drop("rare").join(rare, "row", "left").select(
+        "key", "n_tokens", (F.col("n_common") + F.coalesce(F.size("found"), F.lit(0))).alias("n_known"),
+        (F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))).alias("emitted"), "codes", F.coalesce("found", F.array()).alias("found"))
+
+
+def _all_codes(rows: pa.RecordBatch, kind: type, by_number: np.ndarray | None = None) -> np.ndarray:
+    """The codes of all words of ``rows``; words that were joined get theirs by their number, or the number itself."""
+    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), kind).copy()
+    lengths = rows["n_tokens"].to_numpy()
+    found = rows["found"].flatten()
+    number = found.field("number").to_numpy(zero_copy_only=False)
+    starts = (np.cumsum(lengths) - lengths)[pc.list_parent_indices(rows["found"]).to_numpy()]
+    codes[starts + found.field("at").to_numpy(zero_copy_only=False)] = number if by_number is None else by_number[number]
+    return codes
+
+
+def _total(cells: DataFrame, width: int) -> np.ndarray:
+    """The square table whose filled cells are the rows (cell, n), added up."""
+    total = np.zeros(width * width, np.int64)
+    rows = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # a Python row for each cell would take much more memory
+    total[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return total.reshape(width, width)
+
+
+def _filled(table: np.ndarray) -> pa.RecordBatch:
+    filled = np.flatnonzero(table)
+    return pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], names=["cell", "n"])
+
+
+def pair_counts(sequences: DataFrame, kind_by_number: np.ndarray) -> np.ndarray:
+    """How often each kind of word follows each other kind: a square table of fixed size.
+
+    Kinds are the commonest words and then the endings' groups.  Tasks add up their own
+    table and hand on its filled cells, so what is shuffled is bounded for each task.
+    """
+    kinds = CLUSTERED_WORDS + ENDINGS
+
+    def count(batches):
+        table = np.zeros(kinds * kinds, np.int64)
+        for rows in text_slices(batches, "codes"):
+            at = kind_by_number.take(_all_codes(rows, np.int32)).astype(np.int64)
+            table += np.bincount(np.append(at[-1], at[:-1]) * kinds + at, minlength=kinds * kinds)  # the last word is an end
+        yield _filled(table)
 
-    total = np.zeros(kinds * kinds, np.int64)
-    cells = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total[cells["cell"]] = cells["n"]
-    return total.reshape(kinds, kinds)
+    return _total(sequences.mapInArrow(count, "cell long, n long"), kinds)
+
+
+def neighbour_lists(sequences: DataFrame, fixed: np.ndarray, tokens: int) -> DataFrame:
+    """All neighbours of every word that is not ``fixed``, many words to a row.
+
+    ``words`` and ``sizes`` say whose neighbours follow each other in ``others``: twice a
+    neighbour's number, and one more if it stands before the word.
+    """
+    buckets = 1 + 2 * tokens // LISTED
+
+    def pairs(batches):
+        for rows in text_slices(batches, "codes"):
+            at = _all_codes(rows, np.int32)
+            before = np.append(at[-1:], at[:-1])
+            word, other = np.append(before, at), np.append(at * 2, before * 2 + 1)
+            free = ~fixed[word]
+            word, other = word[free], other[free]
+            bucket = word % buckets
+            order = np.argsort(bucket, kind="stable")
+            word, other = word[order], other[order]
+            filled, starts = np.unique(bucket[order], return_index=True)
+            ends = np.append(starts[1:], len(word))
+            yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *[
+                pa.array([x[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for x in (word, other)]], names=["bucket", "words", "others"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        word, other = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int32) for c in ("words", "others"))
+        words, sizes = np.unique(word, return_counts=True)
+        parts = [words, sizes.astype(np.int32), other[np.argsort(word, kind="stable")]]
+        return pa.table([pa.array([x.tobytes()], pa.binary()) for x in parts], names=["words", "sizes", "others"])
+
+    return materialize(sequences.mapInArrow(pairs, "bucket int, words binary, others binary")
+                       .groupBy("bucket").applyInArrow(merge, "words binary, sizes binary, others binary"))
+
+
+def _lists(batches):
+    for rows in batches:
+        for row in zip(*[rows[c] for c in ("words", "sizes", "others")]):
+            yield [np.frombuffer(x.as_py(), np.int32) for x in row]
+
+
+def class_pairs(lists: DataFrame, of: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """How often each class follows each other class, but for pairs of two ``fixed`` words."""
+    def count(batches):
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for words, sizes, others in _lists(batches):
+            own, other, before = np.repeat(of[words], sizes).astype(np.int64), others >> 1, others & 1 == 1
+            once = ~before | fixed[other]  # a pair of free words is in the lists of both
+            near = of[other].astype(np.int64)
+            table += np.bincount(np.where(before, near * CLASSES + own, own * CLASSES + near)[once], minlength=CLASSES * CLASSES)
+        yield _filled(table)
+
+    return _total(lists.mapInArrow(count, "cell long, n long"), CLASSES)
+
+
+def better_classes(lists: DataFrame, of: np.ndarray, table: np.ndarray, turn: int) -> list:
+    """Words, and the classes that suit their neighbours better than their own do.
+
+    Every second word has its turn, so that neighbours seldom move at the same time.
+    """
+    smooth = table + UNSEEN
+    weights = np.log(np.vstack([smooth.T, smooth]))
+    cost = np.log(smooth.sum(axis=0)) + np.log(smooth.sum(axis=1))
+
+    def move(batches):
+        for words, sizes, others in _lists(batches):
+            cell = np.repeat(np.arange(len(words)), sizes) * 2 * CLASSES + (others & 1) * CLASSES + of[others >> 1]
+            near = np.bincount(cell, minlength=len(words) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            value = near @ weights - sizes[:, None] / 2 * cost
+            best = value.argmax(axis=1)
+            each = np.arange(len(words))
+            moves = (value[each, best] > value[each, of[words]] + 1e-9) & (words // 2 % 2 == turn % 2)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (words[moves], best[moves].astype(np.uint8))], names=["words", "classes"])
+
+    return lists.mapInArrow(move, "words binary, classes binary").collect()
+
+
+def settle_classes(lists: DataFrame, of: np.ndarray, fixed: np.ndarray, fixed_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word by number once few words move, and the table of class pairs.
+
+    Each word that is not ``fixed`` moves to the class that makes its neighbours likeliest.
+    A round that does not make the whole text likelier is taken back.  Both halves of the
+    words must have had a quiet round before the search ends.
+    """
+    def likelihood(table):
+        weight = lambda n: (n * np.log(np.maximum(n, 1))).sum()
+        return weight(table) - weight(table.sum(axis=0)) - weight(table.sum(axis=1))
+
+    table, last = class_pairs(lists, of, fixed) + fixed_pairs, len(of)
+    for turn in range(ROUNDS):
+        moved, after = 0, of.copy()
+        for words, classes in better_classes(lists, of, table, turn):
+            after[np.frombuffer(words, np.int32)] = np.frombuffer(classes, np.uint8)
+            moved += len(classes)
+        new = class_pairs(lists, after, fixed) + fixed_pairs
+        if likelihood(new) > likelihood(table):
+            of, table = after, new
+        else:
+            moved = 0
+        if moved + last <= SETTLED * len(of):
+            break
+        last = moved
+    return of, table
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -144,12 +325,13 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
 
 @dataclass
 class ClassModel:
-    """What scoring needs: the counts of all words as a table, and small arrays."""
+    """What scoring needs: the counts of all words as a table, and arrays."""
 
-    counts: DataFrame            # word, n: every training word
+    words: DataFrame             # word, n, number: every training word
     lookup: dict[bytes, int]     # place of each common word
     lookup_counts: np.ndarray    # training count by place
-    class_by_place: np.ndarray   # class of each common word, then of each ending's group
+    class_by_place: np.ndarray   # class of each common word, then of unseen words by ending
+    class_by_number: np.ndarray  # class of every word, a byte each
     transition: np.ndarray       # log10 probability of a class after a class
     class_size: np.ndarray       # log10 of each class's smoothed total
     tokens: int
@@ -158,34 +340,35 @@ class ClassModel:
 
 def learn_model(texts: DataFrame) -> ClassModel:
     """Learn from the column ``text`` of all rows."""
-    counts = materialize(word_counts(texts))
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).toPandas()
-    lookup = {bytes(w): i for i, w in enumerate(top["word"])}
-    frequency = top["n"].to_numpy(np.int64) if len(top) else np.zeros(0, np.int64)
-    clustered = {w: i for w, i in lookup.items() if i < CLUSTERED_WORDS}
-    endings = np.array([zlib.crc32(w[-3:]) % ENDINGS for w in lookup], np.int64)
-    place = np.arange(len(lookup))
-    kind_by_place = np.append(np.where(place < CLUSTERED_WORDS, place, CLUSTERED_WORDS + endings), CLUSTERED_WORDS + np.arange(ENDINGS))
-    pairs = pair_counts(texts, lookup, kind_by_place)
-    of = exchange_classes(pairs)
-    class_by_place = of[kind_by_place]
-
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    size, members = np.zeros(CLASSES), np.zeros(CLASSES)
-    for ending, n, words in counts.groupBy(_ending(F.col("word"))).agg(F.sum("n"), F.count("*")).collect():
-        size[of[CLUSTERED_WORDS + ending]] += n
-        members[of[CLUSTERED_WORDS + ending]] += words
-    for word, i in clustered.items():  # these have left their ending's class for their own
-        ending = of[CLUSTERED_WORDS + endings[i]]
-        size[ending] -= frequency[i]
-        members[ending] -= 1
-        size[of[i]] += frequency[i]
-        members[of[i]] += 1
-    member = np.eye(CLASSES)[of]
-    follows = member.T @ pairs @ member
+    words = numbered(materialize(word_counts(texts).withColumn("row", F.monotonically_increasing_id())))
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = words.orderBy(F.desc("n"), "word").limit(LOOKUP_WORDS).toArrow()
+    lookup = {w: i for i, w in enumerate(top["word"].to_pylist())}
+    frequency, number = top["n"].to_numpy(), top["number"].to_numpy()
+
+    def endings(batches):
+        for rows in batches:
+            group = np.array([_ending(w) for w in rows["word"].to_pylist()], np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (rows["number"].to_numpy(), group)], names=["numbers", "groups"])
+
+    kind = np.zeros(types, np.int16)
+    for numbers, groups in words.select("word", "number").mapInArrow(endings, "numbers binary, groups binary").toLocalIterator():
+        kind[np.frombuffer(numbers, np.int32)] = CLUSTERED_WORDS + np.frombuffer(groups, np.uint8).astype(np.int16)
+    kind[number[:CLUSTERED_WORDS]] = np.arange(min(CLUSTERED_WORDS, len(number)))
+    fixed = kind < CLUSTERED_WORDS
+
+    codes = np.append(number, np.full(ENDINGS, -1)).astype(np.int32)
+    sequences = materialize(look_up(texts.select(F.lit(0).alias("key"), "text"), words, lookup, codes, frequency).select("n_tokens", "codes", "found"))
+    pairs = pair_counts(sequences, kind)
+    start = exchange_classes(pairs).astype(np.uint8)
+    member = np.eye(CLASSES, dtype=np.int64)[start[:CLUSTERED_WORDS]]
+    of, follows = settle_classes(neighbour_lists(sequences, fixed, tokens), start[kind], fixed,
+                                 member.T @ pairs[:CLUSTERED_WORDS, :CLUSTERED_WORDS] @ member)
+    size = follows.sum(axis=0)
     share = (size + 1) / (size + 1).sum()
     transition = np.log10((follows + PRIOR * share) / (follows.sum(axis=1, keepdims=True) + PRIOR))
-    return ClassModel(counts, lookup, frequency, class_by_place, transition, np.log10(size + members + 1), int(totals[0]), int(totals[1]))
+    return ClassModel(words, lookup, frequency, np.append(of[number], start[CLUSTERED_WORDS:]), of, transition,
+                      np.log10(size + np.bincount(of, minlength=CLASSES) + 1), tokens, types)
 
 
 def score_texts(documents: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,51 +379,25 @@ def score_texts(documents: DataFrame, model: ClassModel, key: str = "doc_id", te
     model's, for each token.  Null and empty texts consist of their end alone.  Every row
     gives one row; other columns are not read.
     """
-    lookup, frequency, classes = model.lookup, np.log10(model.lookup_counts + 1.0), model.class_by_place
-    transition, class_size, width = model.transition.ravel(), model.class_size, len(model.class_size)
+    of, transition, class_size, width = model.class_by_number, model.transition.ravel(), model.class_size, len(model.class_size)
 
     def score(batches):
-        known = _Places(lookup)
-        for rows in text_slices(batches):
-            words, lengths = [], []
-            for text in rows["text"].to_pylist():
-                own = _words(text)
-                words += own
-                lengths.append(len(own))
-            at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            rare = np.flatnonzero(at < 0)
-            at[rare] = len(lookup) - 1 - at[rare]
+        for rows in text_slices(batches, "codes"):
+            classes, lengths = _all_codes(rows, np.uint8, of).astype(np.int64), rows["n_tokens"].to_numpy()
             ends = np.cumsum(lengths)
-            starts = ends - lengths
-            of = classes.take(at)
-            before = np.append(0, of[:-1])
-            before[starts] = of[ends - 1]  # a text begins as if after an end
-            emitted = np.zeros(len(at))
-            common = at < len(lookup)
-            emitted[common] = frequency[at[common]]
-            rare_ends = np.searchsorted(rare, ends)
-            offsets = np.append(0, rare_ends).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                rows["key"], pa.array(np.array(lengths, np.int64)), pa.array(np.add.reduceat(common, starts, dtype=np.int64)),
-                pa.array(np.add.reduceat(emitted, starts)),
-                pa.array(np.add.reduceat(transition.take(before * width + of) - class_size.take(of), starts)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array([words[i] for i in rare.tolist()], pa.binary()))],
-                names=["key", "n_tokens", "n_common", "emitted", "classes", "rare"])
+            before = np.append(0, classes[:-1])
+            before[ends - lengths] = classes[ends - 1]  # a text begins as if after an end
+            value = np.add.reduceat(transition.take(before * width + classes) - class_size.take(classes), ends - lengths)
+            yield pa.RecordBatch.from_arrays([*[rows[c] for c in ("key", "n_tokens", "n_known", "emitted")], pa.array(value)],
+                                             names=["key", "n_tokens", "n_known", "emitted", "classes"])
 
     kind = documents.schema[key].dataType.simpleString()
-    parts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        score, f"key {kind}, n_tokens long, n_common long, emitted double, classes double, rare array<binary>")
-    # the written table fixes the row numbers, which keep apart rows that share a key
-    parts = materialize(parts.withColumn("row", F.monotonically_increasing_id()))
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
-            .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_emitted")))
-    emitted = F.col("emitted") + F.coalesce("rare_emitted", F.lit(0.0))
-    scored = parts.drop("rare").join(rare, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (emitted - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
-        (emitted + F.col("classes")).alias("score"))
-    return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+    scored = look_up(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), model.words, model.lookup, model.class_by_place, model.lookup_counts).mapInArrow(
+        score, f"key {kind}, n_tokens long, n_known long, emitted double, classes double")
+    return scored.select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("emitted") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
+        (F.col("emitted") + F.col("classes")).alias("score")).withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
