@@ -174,3 +174,12 @@ def test_uncommon_words_get_the_class_of_their_neighbours(spark, monkeypatch):
     classes = {bytes(r["word"]).decode(): int(model.class_by_number[r["number"]]) for r in model.words.collect()}
     nouns, verbs = ({c for w, c in classes.items() if w.startswith(x) and w.endswith("xyz")} for x in "nv")
     assert len(nouns) == len(verbs) == 1 and nouns != verbs
+
+
+def test_proximity_matches_may_lack_any_two_words(spark):
+    # made-up passage: two of its ten words are replaced, each pair once
+    words = [f"w{i}" for i in range(10)]
+    texts = [" ".join("changed" if k in (i, j) else w for k, w in enumerate(words)) for i in range(10) for j in range(i)]
+    items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    found = decontaminate.contamination(rows(spark, texts[:8] + texts[9:]), items).collect()
+    assert [r["n_near_items"] for r in found] == [1] * 44 and not any(r["contaminated"] for r in found)

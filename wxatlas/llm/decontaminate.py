@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found through positional postings.
 
-Test items are cut into windows of consecutive words.  The rarest word of each window is
-looked up in the documents' postings; a posting holds the document, the position and the
-words around it.  Shifted by the word's offset in the window, it says where the window
+Test items are cut into windows of consecutive words.  The rarest words of each window, one
+more than a match may lack, are looked up in the documents' postings; a posting holds the
+document, the position and the words around it.  Shifted by the word's offset in the window, it says where the window
 would begin, and the neighbourhood tells whether the other words stand at their offsets
 too.  The long lists of common words are therefore never stored, shuffled or read.
 """
@@ -41,7 +41,7 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
     ``length`` in words, and ``exact``.
 
     An exact match has the window's words in order.  A proximity match has at least
-    ``near_share`` of them in any order around the window's rarest word.  Words are compared
+    ``near_share`` of them in any order around one of the window's rarest words.  Words are compared
     with A-Z in lower case.  Items with a null key are skipped, and equal windows of several
     items match for each.
     """
@@ -52,10 +52,14 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
     vocabulary = materialize(windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct())
     frequency = materialize(tokens.select(F.explode("all").alias("word")).select(F.lower("word").alias("word")).join(vocabulary, "word").groupBy("word").count())
     placed = windows.select("item", "phrase", F.size("words").alias("length"), "words", F.posexplode("words").alias("offset", "own"))
-    rarest = (placed.withColumn("word", F.lower("own")).join(frequency, "word", "left")
+    distinct = F.size(F.array_distinct("words"))
+    needed = F.ceil(distinct * near_share).cast("int")
+    # a match may lack all but one of these words, so it is found through one of them
+    rarest = (placed.where(F.array_position("words", F.col("own")) == F.col("offset") + 1)
+              .withColumn("word", F.lower("own")).join(frequency, "word", "left")
               .groupBy("item", "phrase", "length", "words")
-              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset")).alias("anchor"))
-              .select("item", "phrase", "length", "words", "anchor.word", "anchor.offset", "anchor.count"))
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset"))).alias("ranked"))
+              .select("item", "phrase", "length", "words", F.inline(F.slice("ranked", F.lit(1), distinct - needed + 1))))
     anchors = materialize(rarest.where(F.col("count") > 0).drop("count"))
 
     sought = materialize(anchors.select("word").distinct())
@@ -68,10 +72,10 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
     lowered = F.split(ascii_lower(F.array_join("around", " ")), " ")
     begin = F.col("at") - F.col("offset")
     there = F.when(begin > 0, F.array_join(F.slice("around", begin, F.col("length")), " "))
-    near = F.size(F.array_intersect("words", "around")) >= F.ceil(F.size(F.array_distinct("words")) * near_share)
+    near = F.size(F.array_intersect("words", "around")) >= needed
     return (postings.withColumn("around", lowered).join(anchors, "word")
             .withColumn("exact", F.coalesce(there == F.col("phrase"), F.lit(False))).where(F.col("exact") | near)
-            .select("key", "text_hash", "item", (F.col("position") - F.col("offset")).alias("start"), "length", "exact"))
+            .select("key", "text_hash", "item", (F.col("position") - F.col("offset")).alias("start"), "length", "exact").distinct())
 
 
 def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id", text: str = "text",
@@ -101,7 +105,7 @@ def contamination(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without the rows that hold a window of an item, columns as they are."""
-    found = find_passages(documents, items, key, text=text).where("exact")
+    found = find_passages(documents, items, key, text=text, near_share=1.0).where("exact")
     leaked = materialize(found.select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash")).distinct())
     return documents.join(leaked, documents[key].eqNullSafe(leaked["_key"]) & (F.xxhash64(documents[text]) == leaked["_hash"]), "left_anti")
 
