@@ -19,6 +19,12 @@ def in_fold(key: str | Column, folds: int, fold: int) -> Column:
     return F.crc32(key.cast("string")) % folds == fold
 
 
+def join_same(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key``, where null equals null; the key appears once."""
+    right = right.withColumnRenamed(key, "_same")
+    return left.join(right, F.col(key).eqNullSafe(F.col("_same")), how).drop("_same")
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is; null becomes empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
