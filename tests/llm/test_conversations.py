@@ -72,21 +72,17 @@ def test_repair_equals_a_plain_search(spark, bits):
         likely = rng.choice([["user", "assistant"], ["user"], ["system", "user", "assistant", "tool"], ["tool", "assistant"]])
         for turn in range(rng.choice([1, 2, 3, 6, 25])):
             text = rng.choice(["", " \n", "Yes.", "Yes.", f"Said {turn}.", f"Said {turn}!\n", f"Cut {turn}", "é" * 50 + str(turn)])
-            number = None if turn < 2 and conversation == 5 else 3 * turn if conversation == 7 else turn
+            number = None if (conversation, turn) == (5, 0) else 3 * turn if conversation == 7 else turn
             rows.append((conversation, number, rng.choice(likely), text))
     rows += [r for r in rows if rng.random() < 0.1]
-    # turns of equal number only repeat a row here, so their order is settled
-    expected = {}
-    for c in {r[0] for r in rows}:
-        own = sorted((r[1:] for r in rows if r[0] == c and not (c == 5 and r[1] is None)), key=lambda r: (r[0] is not None, r[0] or 0))
-        expected[c] = plain_repair(own)
-    found = repaired(spark, [r for r in rows if not (r[0] == 5 and r[1] is None)], bits)
-    assert found == expected
+    # rows of one conversation share a number only if they are copies, so their order is settled
+    own = {c: sorted((r[1:] for r in rows if r[0] == c), key=lambda r: (r[0] is not None, r[0] or 0)) for c in {r[0] for r in rows}}
+    assert repaired(spark, rows, bits) == {c: plain_repair(turns) for c, turns in own.items()}
 
 
 def test_nulls_and_an_empty_table(spark):
     found = repaired(spark, [(1, None, None, "Lost."), (1, None, "user", None), (2, 4, "assistant", "Well?"), (3, 0, "user", "")], 12)
-    assert found[1] == ((0, 1, 0, 0, 1, 7, "RDI"), [("user", "Lost."), ("assistant", "")])
+    assert found[1] == ((0, 1, 0, 0, 1, 6, "DD"), [])
     assert found[2] == ((0, 0, 0, 0, 0, 2, "IK"), [("user", ""), ("assistant", "Well?")])
     assert found[3] == ((0, 1, 0, 0, 0, 3, "D"), [])
     turns, report = repair_conversations(spark.createDataFrame([], SCHEMA))
