@@ -267,6 +267,8 @@ def repair_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     plan = materialize(chunks.select("conversation", "part").join(work.mapInArrow(repair, PLAN), "part"))
     kept = plan.select("conversation", "part", F.posexplode("kept").alias("place", "turn")).select("conversation", "part", "place", "turn.*")
     texts = rows.select("content", "text").dropDuplicates(["content"])
+    # an inserted turn has no content; its place stands in for it, or all of them would meet in one task
+    kept = kept.withColumn("content", F.coalesce("content", F.concat_ws(":", "part", "place")))
     repaired = kept.join(texts, "content", "left").select(F.col("conversation").alias(conversation), "part", "place",
                                                           F.col("role").alias(role), F.coalesce("text", F.lit("")).alias(text))
     return repaired, _report(plan, facts).withColumnRenamed("conversation", conversation)
