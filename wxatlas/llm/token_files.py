@@ -28,8 +28,9 @@ from .common import read_table, text_slices
 BLOCK_IDS = 65_536
 END_ID = 1
 MARK, WORDS_A_TEXT = "0", 10_000
+REMEMBERED_WORDS = 600_000  # a worker keeps the ids of at most so many distinct words
 
-_encoders: dict[str, object] = {}
+_encoders: dict[str, WordEncoder] = {}
 
 
 def to_planes(ids: np.ndarray, plane_bits: int = 8) -> list[bytes]:
@@ -54,43 +55,61 @@ def from_planes(planes: list[bytes], n_ids: int, plane_bits: int = 8) -> np.ndar
     return (np.packbits(rows, axis=1, bitorder="little") if plane_bits == 1 else rows).view("<u4").ravel()
 
 
-def _encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of distinct words in one array, with the start and the number of each word's ids.
+class WordEncoder:
+    """Encodes texts word by word for a tokenizer that drops white space, where equal words have equal ids.
 
-    Thousands of words go through the tokenizer as one text, which costs half of one call for
-    each; a zero marks where each ends, so words with a zero in them are encoded on their own.
+    Distinct words are encoded once and remembered, up to ``most`` of them.
     """
-    own = pc.match_substring(words, MARK).to_numpy(zero_copy_only=False)
-    together, alone = (words.filter(pa.array(w)).to_pylist() for w in (~own, own))
-    mark = tokenizer.encode(MARK, add_special_tokens=False).ids[0]
-    texts = [f" {MARK} ".join([*together[i:i + WORDS_A_TEXT], ""]) for i in range(0, len(together), WORDS_A_TEXT)]
-    encode = lambda texts: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    marked = np.concatenate([*encode(texts), np.empty(0, np.uint32)])
-    apart = encode(alone)
-    sizes = np.empty(len(words), np.int64)
-    sizes[~own] = np.diff(np.flatnonzero(marked == mark), prepend=-1) - 1
-    sizes[own] = [len(ids) for ids in apart]
-    starts = np.empty(len(words), np.int64)
-    order = np.concatenate([np.flatnonzero(~own), np.flatnonzero(own)])
-    starts[order] = np.cumsum(sizes[order]) - sizes[order]
-    return np.concatenate([marked[marked != mark], *apart]), starts, sizes
-
-
-def encode_texts(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, ``end_id`` after each, and how many each has.
-
-    A tokenizer that drops white space gives equal words equal ids wherever they stand, so only
-    the distinct ones are encoded.
-    """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    distinct = words.flatten().dictionary_encode()
-    table, starts, sizes = _encode_words(tokenizer, distinct.dictionary)
-    used = distinct.indices.to_numpy()
-    lengths = sizes[used]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    ids = table[np.arange(ends[-1]) + np.repeat(starts[used] - ends[:-1], lengths)]
-    text_ends = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    return np.insert(ids, text_ends[1:], end_id), np.diff(text_ends) + 1
+
+    def __init__(self, tokenizer, most: int = REMEMBERED_WORDS):
+        self.tokenizer, self.most, self.known = tokenizer, most, {}
+        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)  # of the known words, in the order in which they came
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and the number of each word's.
+
+        Thousands of words go through the tokenizer as one text, which costs half of one call
+        for each.  A zero marks where each ends, so words with a zero in them go one by one.
+        """
+        encode = lambda texts: [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        mark = encode([MARK])[0][0]
+        texts, together = [], [w for w in words if MARK not in w]
+        for i in range(0, len(together), WORDS_A_TEXT):
+            texts.append(f" {MARK} ".join([*together[i:i + WORDS_A_TEXT], ""]))
+        marked = np.concatenate([np.empty(0, np.uint32), *encode(texts)])
+        pieces = iter(np.diff(np.flatnonzero(marked == mark), prepend=-1) - 1)
+        if len(together) == len(words):
+            return marked[marked != mark], np.fromiter(pieces, np.int64, len(words))
+        alone = iter(encode([w for w in words if MARK in w]))
+        marked, at, found = marked[marked != mark], 0, []
+        for word in words:
+            if MARK in word:
+                found.append(next(alone))
+            else:
+                size = next(pieces)
+                found.append(marked[at:at + size])
+                at += size
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, ``end_id`` after each, and how many each has."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        distinct = words.flatten().dictionary_encode()
+        named = distinct.dictionary.to_pylist()
+        new = [w for w in named if w not in self.known]
+        new_ids, new_sizes = self._encode_words(new)
+        ids, sizes = np.concatenate([self.ids, new_ids]), np.concatenate([self.sizes, new_sizes])
+        place = dict(zip(new, range(len(self.known), len(sizes))))
+        number = np.fromiter((self.known[w] if w in self.known else place[w] for w in named), np.int64, len(named))
+        if len(sizes) <= self.most:
+            self.known |= place
+            self.ids, self.sizes = ids, sizes
+        used = number[distinct.indices.to_numpy()]
+        lengths = sizes[used]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[used] - ends[:-1], lengths)]
+        text_ends = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return np.insert(ids, text_ends[1:], end_id), np.diff(text_ends) + 1
 
 
 def _definition(tokenizer: str) -> str:
@@ -120,9 +139,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, key: st
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        if definition not in _encoders:  # one task's tokenizer serves the worker's next ones
+        if definition not in _encoders:  # one task's encoder serves the worker's next ones
             _encoders.clear()
-            _encoders[definition] = Tokenizer.from_str(definition)
+            _encoders[definition] = WordEncoder(Tokenizer.from_str(definition))
         part, start, ids, owners = TaskContext.get().partitionId(), 0, np.empty(0, np.uint32), []
 
         def blocks(stop):
@@ -139,7 +158,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, key: st
             return pa.RecordBatch.from_pylist(found, schema)
 
         for rows in text_slices(batches):
-            new, counts = encode_texts(_encoders[definition], rows["text"], end_id)
+            new, counts = _encoders[definition].encode(rows["text"], end_id)
             starts = start + len(ids) + np.cumsum(counts) - counts
             owners += [dict(zip(("key", "start", "n_tokens"), d)) for d in zip(rows["key"].to_pylist(), starts.tolist(), counts.tolist())]
             ids = np.concatenate([ids, new])
