@@ -38,7 +38,8 @@ def plain_variants(words):
 
 def test_variants_equal_a_plain_comparison(spark):
     rng = random.Random(11)
-    words = [None, None, None, "", "÷÷÷÷÷", "÷÷÷÷÷", "÷÷÷÷÷", "long" * 500, "long" * 500, "long" * 500]
+    words = [None, None, None, "", "÷÷÷÷÷", "÷÷÷÷÷", "÷÷÷÷÷", *["long" * 500] * 3, *["long" * 250 + "x" + "long" * 250] * 7]
+    words += [w for w in ("a" * 49, "a" * 50, "a" * 51, "a" * 52, "b" + "a" * 50) for _ in range(len(w) - 46)]
     for _ in range(400):
         word = "".join(rng.choices("abzé", k=rng.choice([4, 5, 5, 6, 7])))
         words += [word] * rng.choice([1, 2, 3, 4, 7, 15, 40, 100])

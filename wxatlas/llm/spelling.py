@@ -7,13 +7,15 @@ vocabulary.  What is found is then checked on the original words.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
 
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
-SYMBOLS = "abcdefgh"
+SYMBOLS = "abcde"
+LONG = 50  # a longer word's neighbourhood would take much memory; two unchanged halves tell its pairs as well
 MIN_LENGTH, MIN_COUNT, COMMONER = 5, 3, 2
 
 
@@ -23,22 +25,40 @@ def reduced(word: Column, symbols: str = SYMBOLS) -> Column:
     return F.translate(word, "".join(letters), "".join(symbols[i % len(symbols)] for i in range(len(letters))))
 
 
-def one_edit_neighbourhood(word: Column, symbols: str = SYMBOLS) -> Column:
-    """All distinct strings that one inserted, deleted or replaced symbol makes of ``word``, itself included."""
-    edited = lambda skip: lambda at: F.transform(
-        F.array(*map(F.lit, symbols)), lambda s: F.concat(F.left(word, at), s, F.substring(word, at + skip + 1, F.length(word))))
-    within = F.sequence(F.lit(0), F.length(word) - 1)
-    inserted = F.flatten(F.transform(F.sequence(F.lit(0), F.length(word)), edited(0)))
-    replaced = F.flatten(F.transform(within, edited(1)))
-    deleted = F.transform(within, lambda at: F.concat(F.left(word, at), F.substring(word, at + 2, F.length(word))))
-    return F.array_distinct(F.concat(F.array(word), inserted, replaced, deleted))
+def one_edit_neighbourhood(word: str, symbols: str = SYMBOLS) -> set[str]:
+    """All strings that one inserted, deleted or replaced symbol makes of ``word``, and itself."""
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    return ({a + s + b for a, b in cuts for s in symbols} | {a + s + b[1:] for a, b in cuts[:-1] for s in symbols}
+            | {a + b[1:] for a, b in cuts})
 
 
 def near_words(vocabulary: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
     """(word, near, near_n): every pair of words that differ by exactly one edit, in both directions."""
-    own = vocabulary.select("word", F.explode(one_edit_neighbourhood(reduced(F.col("word"), symbols), symbols)).alias("key"))
-    others = vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), reduced(F.col("word"), symbols).alias("key"))
-    return own.join(others, "key").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("key")
+    found = _near_short(vocabulary.where(F.length("word") <= LONG), symbols).unionByName(_near_long(vocabulary.where(F.length("word") >= LONG)))
+    return found.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+
+
+def _near_short(vocabulary: DataFrame, symbols: str) -> DataFrame:
+    def surround(batches):
+        for batch in batches:
+            for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                keys = [list(one_edit_neighbourhood(r, symbols)) for r in rows["reduced"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows["word"], pa.array(keys, pa.list_(pa.string()))], names=["word", "keys"])
+
+    spread = vocabulary.repartition(int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    around = spread.select("word", reduced(F.col("word"), symbols).alias("reduced")).mapInArrow(surround, "word string, keys array<string>")
+    own = around.select("word", F.explode("keys").alias("key")).select("word", F.xxhash64("key").alias("key"))
+    others = vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.xxhash64(reduced(F.col("word"), symbols)).alias("key"))
+    # the neighbourhoods are many times the vocabulary, so only the latter is held, a part in each task
+    return own.join(others.hint("shuffle_hash"), "key").drop("key")
+
+
+def _near_long(vocabulary: DataFrame) -> DataFrame:
+    """Pairs with a word of more than ``LONG`` letters: the edit leaves their beginnings or their ends alike."""
+    ends = F.explode(F.array(F.concat(F.lit("<"), F.left("word", F.lit(LONG // 2))), F.concat(F.lit(">"), F.right("word", F.lit(LONG // 2)))))
+    own = vocabulary.select("word", "n", ends.alias("end"))
+    others = own.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "end")
+    return own.join(others, "end").where(F.greatest(F.length("word"), F.length("near")) > LONG).select("word", "near", "near_n").distinct()
 
 
 def spelling_variants(words: DataFrame, word: str = "word", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT,
