@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["observations", "gazetteer", "country_info", "landing_lines"]
+TABLES = ["observations", "gazetteer", "country_info", "landing_lines", "station_registry"]
 
 
 def duck(folder: str, sql: str):

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from wxatlas.plans import box, feed, file_jobs, grid, incremental, landing, table_jobs
+from wxatlas.plans import box, feed, file_jobs, grid, incremental, landing, nightly, table_jobs
 from wxatlas.plans.sql_common import GRID_CTES
 from wxatlas.sources.tables import TableSet
 
@@ -109,34 +109,59 @@ def test_landing_odd_lines(spark):
 def test_incremental_jobs(spark, request, which):
     folder = request.getfixturevalue(which)
     check_query(spark, folder, incremental.resumable_clean_load_job, incremental.RESUMABLE_CLEAN_LOAD_SQL)
-    check_query(spark, folder, incremental.merge_observations_upsert, feed.LATEST_OBSERVATION_VERSIONS_SQL)
+    check_query(spark, folder, nightly.merge_observations_upsert, feed.LATEST_OBSERVATION_VERSIONS_SQL)
     check_query(spark, folder, incremental.export_observations_by_year, incremental.EXPORT_OBSERVATIONS_BY_YEAR_SQL)
 
 
 def test_resumable_load_stops_and_resumes(spark, odd_dir):
     observations = TableSet(spark, odd_dir).observations
     target = tempfile.mkdtemp(prefix="wxatlas-load-")
-    # a first run that stops early and lacks files: rows of the same days and of earlier ones land later
+    # early runs stop and lack files: rows of the same months and of earlier ones land later
     partial = observations.where("hash(station, observation_date) % 3 != 0")
-    incremental.resumable_clean_load(spark, partial, target, stop_after=2)
-    incremental.resumable_clean_load(spark, observations, target, stop_after=3)
+    incremental.resumable_clean_load(spark, partial, target, rows_a_job=300, stop_after=2)
+    some = incremental.resumable_clean_load(spark, observations, target, rows_a_job=1000, stop_after=1).count()
+    assert 0 < some < observations.count()
     result = incremental.resumable_clean_load(spark, observations, target)
-    log = incremental.CommitLog(spark, target).records()
-    assert len(log) > 3 and [r["seq"] for r in log] == list(range(len(log)))
     assert_same_rows(result.collect(), duck(odd_dir, incremental.RESUMABLE_CLEAN_LOAD_SQL), "resumed")
+    table = spark.read.schema(incremental.LOADED).parquet(target)
+    assert incremental.months_to_load(observations, table, 1000) == []
 
 
-def test_upsert_stops_resumes_and_reapplies(spark, odd_dir):
+def test_nightly_job_continues_from_the_command_line(spark, odd_dir):
+    from wxatlas import cli
+    tables, target = tempfile.mkdtemp(prefix="wxatlas-arrivals-"), tempfile.mkdtemp(prefix="wxatlas-nightly-")
+    observations = TableSet(spark, odd_dir).observations
+    TableSet(spark, odd_dir).gazetteer.write.parquet(f"{tables}/gazetteer.parquet")
+    command = ["--tables", tables, "--target", target]
+    for third in range(3):  # corrections and late rows come in any order
+        observations.where(f"pmod(hash(received_at), 3) = {third}").write.mode("append").parquet(f"{tables}/observations.parquet")
+        cli.main(["nightly_country_report", *command, "--output", f"{target}/copy"])
+    expected = duck(odd_dir, nightly.NIGHTLY_COUNTRY_REPORT_SQL)
+    assert_same_rows(spark.read.parquet(f"{target}/copy").collect(), expected, "report")
+    totals = {r["country_code"]: r for r in spark.read.parquet(f"{target}/totals").collect()}
+    assert sum(r["station_days"] for r in totals.values()) == sum(r[2] for r in expected)
+    every = nightly.arrivals(spark, target)
+    assert every.count() == observations.count()
+    assert every.where("reason IS NOT NULL").count() == observations.where(nightly.quality.quarantine_reason().isNotNull()).count()
+
+
+def test_an_unfinished_nightly_run_is_repeated(spark, odd_dir, monkeypatch):
+    target = tempfile.mkdtemp(prefix="wxatlas-nightly-")
+    with monkeypatch.context() as broken, pytest.raises(Exception):
+        broken.setattr(nightly, "country_days", lambda *_: 1 / 0)  # fails once arrivals and station-days are written
+        nightly.nightly_country_report(spark, odd_dir, target)
+    report = nightly.nightly_country_report(spark, odd_dir, target)
+    assert_same_rows(report.collect(), duck(odd_dir, nightly.NIGHTLY_COUNTRY_REPORT_SQL), "repeated")
+    assert nightly.arrivals(spark, target).count() == TableSet(spark, odd_dir).observations.count()
+
+
+def test_upsert_of_arrivals_in_any_order(spark, odd_dir):
+    tables, target = tempfile.mkdtemp(prefix="wxatlas-arrivals-"), tempfile.mkdtemp(prefix="wxatlas-upsert-")
     observations = TableSet(spark, odd_dir).observations
-    target = tempfile.mkdtemp(prefix="wxatlas-upsert-")
-    incremental.upsert_latest(spark, observations.where("hash(station) % 3 != 0"), target, stop_after=2)
-    final = incremental.upsert_latest(spark, observations, target)
-    expected = duck(odd_dir, feed.LATEST_OBSERVATION_VERSIONS_SQL)
-    assert_same_rows(final.collect(), expected, "upsert")
-    # applying every batch again to the final target changes nothing
-    again = tempfile.mkdtemp(prefix="wxatlas-upsert-again-")
-    incremental.upsert_latest(spark, final.unionByName(observations), again)
-    assert_same_rows(incremental.upsert_latest(spark, observations, again).collect(), expected, "reapplied")
+    for rows in (observations.where("received_at >= '2005-01-01'"), observations.where("received_at < '2005-01-01'"), observations):
+        rows.write.mode("append").parquet(f"{tables}/observations.parquet")
+        final = nightly.merge_observations_upsert(spark, tables, target)
+    assert_same_rows(final.collect(), duck(odd_dir, feed.LATEST_OBSERVATION_VERSIONS_SQL), "upsert")
 
 
 def test_table_job_on_delimited_tables(spark, odd_dir):

@@ -5,6 +5,11 @@
 The job reads the parquet tables of ``--tables`` (observations.parquet, gazetteer.parquet,
 country_info.parquet, landing_lines.parquet) and writes its result to ``--output``.
 
+A job that takes in what arrived keeps its tables and its progress in ``--target``, where the
+next run continues:
+
+    spark-submit run_job.py nightly_country_report --tables /data/weather --target /data/nightly --output /data/out/report
+
 The two whole jobs also run on delivered delimited files:
 
     spark-submit run_job.py files-grid --weather W.csv --places P.txt --output /out/grid
@@ -14,10 +19,12 @@ The two whole jobs also run on delivered delimited files:
 from __future__ import annotations
 
 import argparse
+import inspect
 
-from .plans import (approx, box, climate, compare, feed, file_jobs, grid, incremental, landing, nearest,
-                    quality, table_jobs)
+from .plans import (approx, box, climate, compare, feed, file_jobs, grid, incremental, indices, landing,
+                    nearest, nightly, places, quality, stations, table_jobs)
 from .session import build_session
+from .streaming import landing as landed_files
 from .streaming import queries as streams
 
 JOBS = {
@@ -39,7 +46,11 @@ JOBS = {
         file_jobs.unique_stations_job, file_jobs.station_country_job, file_jobs.region_temperature_job,
         file_jobs.grid_workflow, file_jobs.stage_round_trip, table_jobs.box_workflow, table_jobs.box_rerun_append,
         landing.weather_ingest_text, landing.gazetteer_ingest_text, landing.landing_to_country_totals,
-        incremental.merge_observations_upsert, incremental.export_observations_by_year,
+        nightly.nightly_country_report, nightly.merge_observations_upsert, incremental.export_observations_by_year,
+        stations.station_position_history, stations.station_coverage_gaps, stations.neighbour_temperature_check,
+        stations.country_match_accuracy, indices.country_temperature_index, indices.monthly_temperature_grid,
+        indices.country_precipitation_totals, indices.grid_by_calendar_day, places.gazetteer_update_impact,
+        landing.landing_file_audit, landed_files.stream_landed_files,
         streams.stream_clean_observations, streams.stream_country_totals, streams.stream_by_date_late_cutoff,
         streams.stream_dedup_deliveries, streams.stream_latest_versions, streams.stream_arrival_lateness,
         streams.stream_new_stations, approx.approx_distinct_stations_per_country,
@@ -58,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--places", help="delivered tab-delimited gazetteer file(s)")
     parser.add_argument("--database", default="weather", help="database name of files-box")
     parser.add_argument("--output", required=True, help="output folder (replaced), or root of the job's folders")
+    parser.add_argument("--target", help="folder in which a job that takes in arrivals continues")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
@@ -72,7 +84,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.tables:
         parser.error("--tables is required for this job")
-    result = JOBS[args.job](spark, args.tables)
+    job = JOBS[args.job]
+    if args.target and "target" not in inspect.signature(job).parameters:
+        parser.error("this job does not continue from a --target")
+    result = job(spark, args.tables, target=args.target) if args.target else job(spark, args.tables)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

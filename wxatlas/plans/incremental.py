@@ -1,155 +1,77 @@
-"""Batch loads of the feed in arrival order that can stop and resume.
-
-Batches are the UTC calendar days of ``received_at``; a commit takes the days of one
-calendar period.  It first writes its data, then its record with the number of rows in the
-commit log.  A later run compares each period's rows with the log: a period that is new, or
-has grown through late files or a day that had not ended, is loaded again as a whole and
-takes the place of its earlier load.
-The log and the data live in one folder, normally under the session's shared
-checkpoint folder, so a new driver can resume the work.
-"""
+"""Loads of the cleaned feed into partitioned tables: by month of arrival, resumable, and by observed year."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import observation_day, utc_day
-from ..operators import prepare, versions
-from ..schemas import FEED_COLUMNS
+from ..operators import prepare
+from ..schemas import FEED, FEED_COLUMNS
 from ..session import work_dir
-from ..sources.files import read_parquet, write_parquet
+from ..sources.files import write_parquet
 from ..sources.tables import TableSet
 
-YEARS = 10  # of arrival in a commit, by the calendar; 1 suits a feed whose decades are too large to redo
+ROWS_A_JOB = 50_000_000  # a job takes whole months of arrival until it has so many rows
+LOADED = T.StructType([*FEED.fields, T.StructField("arrival_month", T.DateType())])
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def arrival_periods(feed: DataFrame, years: int) -> list[tuple[dt.date, dt.date, int]]:
-    """(first day, last day, rows) of every ``years`` calendar years with arrivals, in order.
-    One row per period reaches the driver, however large the feed."""
-    day = utc_day(F.col("received_at"))
-    first = F.make_date((F.floor(F.year(day) / years) * years).cast("int"), F.lit(1), F.lit(1))
-    rows = (feed.groupBy(first.alias("first")).agg(F.max(day).alias("last"), F.count(F.lit(1)).alias("n"))
-            .orderBy("first").collect())
-    return [(r["first"], r["last"], r["n"]) for r in rows]
-
-
-def _day_range(feed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Rows that arrived from ``first`` to ``last`` (UTC days); the bounds are plain
-    timestamps so the filter reaches the parquet scan."""
+def _month_range(feed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows that arrived from the month of ``first`` to that of ``last`` (UTC); the bounds are
+    plain timestamps so the filter reaches the parquet scan."""
     lo = dt.datetime.combine(first, dt.time(), tzinfo=dt.timezone.utc)
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+    hi = dt.datetime(last.year + last.month // 12, last.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
     lo_us = int((lo - _EPOCH).total_seconds()) * 1_000_000
     hi_us = int((hi - _EPOCH).total_seconds()) * 1_000_000
     return feed.where((F.col("received_at") >= F.timestamp_micros(F.lit(lo_us)))
                       & (F.col("received_at") < F.timestamp_micros(F.lit(hi_us))))
 
 
-class CommitLog:
-    """Commit records, one small JSON data set per commit under ``folder/_commits``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = f"{folder.rstrip('/')}/_commits"
-
-    def records(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema("seq long, first string, last string, rows long, data string").json(
-                f"{self.path}/*").collect()
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def record(self, seq: int, first: dt.date, last: dt.date, rows: int, data: str) -> None:
-        row = [(seq, first.isoformat(), last.isoformat(), rows, data)]
-        (self.spark.createDataFrame(row, "seq long, first string, last string, rows long, data string")
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/{seq:010d}"))
-
-
-def run_commits(spark: SparkSession, feed: DataFrame, folder: str, apply, years: int = YEARS,
-                stop_after: int | None = None) -> list[dict]:
-    """Apply ``apply(batch_rows, seq, previous_records) -> data path`` to every period whose
-    rows are not all in the log, in arrival order.  ``stop_after`` ends the run after that
-    many new commits, as a stopped job would."""
-    log = CommitLog(spark, folder)
-    done = log.records()
-    loaded = {r["first"]: r["rows"] for r in done}
-    pending = [x for x in arrival_periods(feed, years) if loaded.get(x[0].isoformat()) != x[2]]
-    for first, last, rows in pending[:stop_after]:
-        seq = done[-1]["seq"] + 1 if done else 0
-        data = apply(_day_range(feed, first, last), seq, done)
-        log.record(seq, first, last, rows, data)
-        done.append({"seq": seq, "first": first.isoformat(), "last": last.isoformat(), "rows": rows, "data": data})
-    return done
-
-
-def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, years: int = YEARS,
+def arrival_month() -> Column:
+    """First day of the UTC month in which a row arrived."""
+    return F.trunc(utc_day(F.col("received_at")), "month")
+
+
+def months_to_load(feed: DataFrame, loaded: DataFrame, rows_a_job: int) -> list[list[dt.date]]:
+    """The first days of the months of arrival of which the table lacks rows, oldest first, cut into jobs.
+
+    One row for each month reaches the driver, however large the feed.
+    """
+    arrived = feed.groupBy(arrival_month().alias("month")).agg(F.count("*").alias("rows"))
+    known = loaded.groupBy(F.col("arrival_month").alias("month")).agg(F.count("*").alias("loaded"))
+    pending = arrived.join(known, "month", "left").where("rows != coalesce(loaded, 0)").orderBy("month").collect()
+    jobs, size = [], rows_a_job
+    for month in pending:
+        if size >= rows_a_job:
+            jobs.append([])
+            size = 0
+        jobs[-1].append(month["month"])
+        size += month["rows"]
+    return jobs
+
+
+def resumable_clean_load(spark: SparkSession, feed: DataFrame, folder: str, rows_a_job: int = ROWS_A_JOB,
                          stop_after: int | None = None) -> DataFrame:
-    """Append the cleaned feed to ``folder/data`` batch by batch; returns the target,
-    every delivered row exactly once."""
-    def apply(rows: DataFrame, seq: int, _done) -> str:
-        path = f"{folder.rstrip('/')}/data/batch={seq:010d}"
-        write_parquet(prepare.clean_observations(rows, keep_received_at=True), path)
-        return path
-
-    done = run_commits(spark, feed, folder, apply, years, stop_after)
-    return _union_of(spark, list({r["first"]: r["data"] for r in done}.values()), feed)
-
-
-def _year_part() -> Column:
-    """Partition of a station-day in the upsert target: its observation year, or 0 when
-    the date is not a real ``yyyyMMdd`` date."""
-    return F.coalesce(F.year(observation_day(F.col("observation_date"))), F.lit(0))
-
-
-def upsert_latest(spark: SparkSession, feed: DataFrame, folder: str, years: int = YEARS,
-                  stop_after: int | None = None) -> DataFrame:
-    """Merge the feed batch by batch into a target keyed by (station, observation_date).
-
-    The target is partitioned by observation year.  A commit reads the current version
-    of only the years its batch touches (arrivals are mostly recent, so a few years),
-    keeps the latest version per key of those rows plus the batch, and writes them as
-    a new version of those years; its commit record lists, for every year, the folder
-    that holds the year's current version.  Choosing the latest version is idempotent
-    and order-free, so reapplying a batch leaves the target unchanged, and a stopped
-    commit that left a folder behind is simply written again.  Returns the target.
+    """Load the cleaned feed into ``folder``, partitioned by UTC month of arrival; returns the table.
+
+    The partitions themselves tell what is loaded: a month whose rows are not all there, because
+    it is new, late files reached it or a run stopped in it, is written again as a whole.  Every
+    row must have its time of arrival.
+    ``stop_after`` ends the run after so many jobs, as a stopped run would.
     """
-    root = folder.rstrip("/")
-
-    def manifest(done) -> dict[str, str]:
-        return json.loads(done[-1]["data"]) if done else {}
-
-    def apply(rows: DataFrame, seq: int, done) -> str:
-        current = manifest(done)
-        batch = rows.select(*FEED_COLUMNS).withColumn("year_part", _year_part())
-        touched = sorted(str(r.year_part) for r in batch.select("year_part").distinct().collect())
-        previous = [current[p] for p in touched if p in current]
-        merged = batch.drop("year_part")
-        if previous:
-            merged = spark.read.parquet(*previous).select(*FEED_COLUMNS).unionByName(merged)
-        path = f"{root}/snapshots/{seq:010d}"
-        write_parquet(versions.latest_versions(merged).withColumn("year_part", _year_part()), path,
-                      partition_by=["year_part"])
-        current.update({p: f"{path}/year_part={p}" for p in touched})
-        return json.dumps(current, sort_keys=True)
-
-    done = run_commits(spark, feed, folder, apply, years, stop_after)
-    current = manifest(done)
-    if not current:
-        return versions.latest_versions(feed.limit(0))
-    return spark.read.parquet(*current.values()).select(*FEED_COLUMNS)
-
-
-def _union_of(spark: SparkSession, paths: list[str], feed: DataFrame) -> DataFrame:
-    if not paths:
-        return prepare.clean_observations(feed.limit(0), keep_received_at=True)
-    return spark.read.parquet(*paths).select(*FEED_COLUMNS)
+    cleaned = prepare.clean_observations(feed, keep_received_at=True).withColumn("arrival_month", arrival_month())
+    replace = lambda rows: (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_month").parquet(folder))
+    replace(cleaned.limit(0))  # creates the table if it isn't there
+    table = lambda: spark.read.schema(LOADED).parquet(folder)
+    for months in months_to_load(feed, table(), rows_a_job)[:stop_after]:
+        rows = _month_range(cleaned, months[0], months[-1]).where(F.col("arrival_month").isin(months))
+        # contiguous slices: a large month is spread over many tasks, and small ones share one
+        replace(rows.repartitionByRange("arrival_month", "station", "observation_date"))
+    return table().select(*FEED_COLUMNS)
 
 
 def export_by_year(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
@@ -167,14 +89,9 @@ def export_by_year(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*FEED_COLUMNS, "year")
 
 
-def resumable_clean_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned observations loaded in arrival-day batches into a resumable target."""
-    return resumable_clean_load(spark, TableSet(spark, tables_dir).observations, work_dir(spark, "clean-load"))
-
-
-def merge_observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arrival-day batches merged into a target keyed by station-day."""
-    return upsert_latest(spark, TableSet(spark, tables_dir).observations, work_dir(spark, "upsert"))
+def resumable_clean_load_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Cleaned observations in a table by month of arrival, which a later run completes."""
+    return resumable_clean_load(spark, TableSet(spark, tables_dir).observations, target or work_dir(spark, "clean-load"))
 
 
 def export_observations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,11 @@ gazetteer, country_info, landing_lines).  They state what a job returns in the p
 way — whole-degree joins, self-joins — and serve only as an independent check.
 """
 
+# A usable position; NaN is asked for on its own, as comparisons with it may be optimized away.
+PLACED = ("NOT isnan(latitude) AND NOT isnan(longitude) "
+          "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+
+
 # A real yyyyMMdd date, or NULL; applied to a column name.
 def real_date(col: str) -> str:
     return (f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') "
