@@ -137,6 +137,8 @@ def test_languages_scores_and_toxicity_of_built_texts(spark, documents, empty):
     model = languages.learn_languages(languages.labelled_sample(table.where("doc_id < 60")))
     found = languages.identify_languages(table, model).join(table, "doc_id").where("doc_id >= 60")
     assert found.where("lang_pred != lang").count() == 0
+    unlearned = languages.identify_languages(documents, languages.learn_languages(languages.labelled_sample(table.limit(0)))).collect()
+    assert len(unlearned) == len(TEXTS) and {(r["lang_pred"], r["score"], r["foreign"]) for r in unlearned} <= {("und", 0.0, False), ("und", 0.0, None)}
     odd = {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(documents, model).collect()}
     assert odd[2] == odd[3] == odd[4] == odd[None] == "und"
 

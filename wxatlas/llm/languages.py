@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .common import in_fold, lanes, read_table, text_slices
 
 SAMPLE_DOCUMENTS = 60         # labelled documents taken for each language
-SAMPLE_CHARACTERS = 24_000    # characters kept of them, shared evenly; all languages together: TOTAL_CHARACTERS
+SAMPLE_CHARACTERS = 24_000    # characters kept of them, shared evenly by those there are; all languages together: TOTAL_CHARACTERS
 TOTAL_CHARACTERS = 1_000_000
 LETTERS = 62                  # letters told apart; rarer ones count as one
 CLASSES = LETTERS + 2
@@ -118,14 +118,17 @@ def labelled_sample(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def learn_languages(sample: DataFrame) -> tuple[Alphabet, dict[str, tuple[np.ndarray, float]]]:
-    """Alphabet, and each language's phrase table with the bits that point at one phrase."""
+    """Alphabet, and each language's phrase table with the bits that point at one phrase.
+
+    An empty sample teaches no language, and every text is then undetermined.
+    """
     pieces: dict[str, list[str]] = {}
     count = max(1, sample.select("lang").distinct().count())
     room = min(SAMPLE_CHARACTERS, TOTAL_CHARACTERS // count)
-    each = max(1, room // SAMPLE_DOCUMENTS)
+    each = F.greatest(F.lit(1), F.floor(room / F.count("*").over(Window.partitionBy("lang"))).cast("int"))
     # a span from the middle of each sampled document, so that headers don't stand for the language
     begin = F.greatest(F.lit(1), ((F.length("text") - each) / 2).cast("int"))
-    for row in sample.select("lang", "key", F.substring("text", begin, F.lit(each)).alias("text")).orderBy("lang", "key").collect():
+    for row in sample.select("lang", "key", F.substring("text", begin, each).alias("text")).orderBy("lang", "key").collect():
         pieces.setdefault(row["lang"], []).append(row["text"])
     texts = {lang: " ".join(parts) for lang, parts in pieces.items()}
     alphabet = Alphabet(" ".join(texts.values()))
@@ -152,7 +155,7 @@ def identify_languages(documents: DataFrame, model, key: str = "doc_id", text: s
     def identify(batches):
         for rows in text_slices(batches):
             symbols, lengths = alphabet.symbols([t or "" for t in rows["text"].to_pylist()])
-            cost = np.array([count_phrases(tables[n][0], symbols, lengths) * tables[n][1] for n in names]).reshape(len(names), -1)
+            cost = np.array([count_phrases(tables[n][0], symbols, lengths) * tables[n][1] for n in names]).reshape(len(names), rows.num_rows)
             # the phrase that a text ends in counts too: it decides between languages for short texts
             whole = cost + np.array([tables[n][1] for n in names])[:, None]
             best = whole.argmin(axis=0) if names else np.zeros(rows.num_rows, int)
