@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import materialize
+from ..operators.joins import broadcast_if_small, materialize
 from .common import ascii_lower, read_table
 
 WINDOW_WORDS = 10
@@ -26,6 +26,12 @@ def _split(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), BREAKS)
 
 
+def _bits(words: str) -> Column:
+    """64 bits of which each word sets one: a bit set only here tells that a word is missing there."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, F.pmod(F.hash(w), F.lit(64)))))
+
+
 def test_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Every window of every item: item, phrase, words.  A shorter item is one window."""
     words = F.filter(F.split(ascii_lower(F.col(text)), BREAKS), lambda w: w != "")
@@ -60,21 +66,23 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
               .groupBy("item", "phrase", "length", "words")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset"))).alias("ranked"))
               .select("item", "phrase", "length", "words", F.inline(F.slice("ranked", F.lit(1), distinct - needed + 1))))
-    anchors = materialize(rarest.where(F.col("count") > 0).drop("count"))
+    anchors = materialize(rarest.where(F.col("count") > 0).drop("count").withColumn("bits", _bits("words")))
 
     sought = materialize(anchors.select("word").distinct())
     first = F.greatest(F.lit(1), F.col("position") - size + 2)  # positions count from 0, slices from 1
-    postings = materialize(
-        tokens.select("key", "text_hash", "all", F.posexplode("all").alias("position", "written"))
-        .withColumn("word", F.lower("written")).join(sought, "word")
-        .select("word", "key", "text_hash", "position", (F.col("position") + 2 - first).alias("at"),
-                F.slice("all", first, F.lit(2 * size - 1)).alias("around")))
-    lowered = F.split(ascii_lower(F.array_join("around", " ")), " ")
+    lowered = F.split(ascii_lower(F.array_join(F.slice("all", first, F.lit(2 * size - 1)), " ")), " ")
+    postings = (tokens.select("key", "text_hash", "all", F.posexplode("all").alias("position", "written"))
+                .withColumn("word", F.lower("written")).join(broadcast_if_small(sought), "word")
+                .select("word", "key", "text_hash", "position", (F.col("position") + 2 - first).alias("at"), lowered.alias("around"))
+                .withColumn("bits_around", _bits("around")))
     begin = F.col("at") - F.col("offset")
     there = F.when(begin > 0, F.array_join(F.slice("around", begin, F.col("length")), " "))
     near = F.size(F.array_intersect("words", "around")) >= needed
-    return (postings.withColumn("around", lowered).join(anchors, "word")
-            .withColumn("exact", F.coalesce(there == F.col("phrase"), F.lit(False))).where(F.col("exact") | near)
+    # nearly all pairs end at this first test, which compares two numbers
+    possible = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not("bits_around"))) <= distinct - needed
+    # the items' anchors seldom grow with the corpus: while they are few, postings aren't shuffled at all
+    pairs = postings.join(broadcast_if_small(anchors), "word").where(possible)
+    return (pairs.withColumn("exact", F.coalesce(there == F.col("phrase"), F.lit(False))).where(F.col("exact") | near)
             .select("key", "text_hash", "item", (F.col("position") - F.col("offset")).alias("start"), "length", "exact").distinct())
 
 
