@@ -112,6 +112,20 @@ class WordEncoder:
         return np.insert(ids, text_ends[1:], end_id), np.diff(text_ends) + 1
 
 
+def _encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, which serves one task after another.
+
+    A function of the module, as what a task's own function refers to is copied for each task.
+    """
+    from tokenizers import Tokenizer
+
+    if definition not in _encoders:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        _encoders.clear()
+        _encoders[definition] = WordEncoder(Tokenizer.from_str(definition))
+    return _encoders[definition]
+
+
 def _definition(tokenizer: str) -> str:
     """The text of a tokenizer's file, if it drops white space and a number's digits stand alone."""
     from tokenizers import Tokenizer
@@ -136,12 +150,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, key: st
     definition = _definition(tokenizer)
 
     def pack(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        if definition not in _encoders:  # one task's encoder serves the worker's next ones
-            _encoders.clear()
-            _encoders[definition] = WordEncoder(Tokenizer.from_str(definition))
+        encoder = _encoder(definition)
         part, start, ids, owners = TaskContext.get().partitionId(), 0, np.empty(0, np.uint32), []
 
         def blocks(stop):
@@ -158,7 +167,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, key: st
             return pa.RecordBatch.from_pylist(found, schema)
 
         for rows in text_slices(batches):
-            new, counts = _encoders[definition].encode(rows["text"], end_id)
+            new, counts = encoder.encode(rows["text"], end_id)
             starts = start + len(ids) + np.cumsum(counts) - counts
             owners += [dict(zip(("key", "start", "n_tokens"), d)) for d in zip(rows["key"].to_pylist(), starts.tolist(), counts.tolist())]
             ids = np.concatenate([ids, new])
