@@ -85,17 +85,18 @@ def test_shards_are_even_and_stable(documents, empty):
 
 def test_decontamination_equals_a_search_of_every_window(spark, documents, empty):
     passage = " ".join(f"w{i}" for i in range(14))
-    texts = [f"Before {passage.upper()}, after", passage.replace("w7", "zz"), "short, ITEM here", None, "", passage + " " + passage]
-    items = [("a", passage), ("b", "Short item"), ("c", "item here"), ("d", None), ("e", "..."), (None, "before")]
-    pattern = re.compile(r"[0-9a-z]+")
+    texts = [f"Before {passage.upper()}, after", passage.replace("w7", "zz"), "short, ITEM here", None, "", passage + " " + passage, "É é", "go go go"]
+    items = [("a", passage), ("b", "Short item"), ("c", "item here"), ("d", None), ("e", "..."), (None, "before"), ("f", "É é"), ("g", "go go")]
+    pattern = re.compile(r"[0-9a-z\u0080-\uffff]+")
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     windows = {}
     for item, text in items:
-        words = pattern.findall((text or "").lower())
+        words = pattern.findall((text or "").translate(lower))
         for k in range(max(1, len(words) - 9)) if words and item else []:
             windows.setdefault(tuple(words[k:k + 10]), set()).add(item)
     tests = spark.createDataFrame(items, "item_id string, text string")
     for row in decontaminate.contamination(rows(spark, texts), tests).collect():
-        words = pattern.findall((texts[row["doc_id"]] or "").lower())
+        words = pattern.findall((texts[row["doc_id"]] or "").translate(lower))
         hit, matched = set(), set()
         for window, owners in windows.items():
             for k in range(len(words) - len(window) + 1):

@@ -1,15 +1,17 @@
 """Benchmark passages in training documents, found through positional postings.
 
-Test items are cut into windows of consecutive words.  The rarest words of each window, one
-more than a match may lack, are looked up in the documents' postings; a posting holds the
-document, the position and the words around it.  Shifted by the word's offset in the window, it says where the window
-would begin, and the neighbourhood tells whether the other words stand at their offsets
-too.  The long lists of common words are therefore never stored, shuffled or read.
+Test items are cut into windows of consecutive words.  The rarest words of each window, two
+more than a match may lack, have their postings stored: word, document and position.  A match
+holds at least two of them, so the lists are intersected first, for words of one window that
+stand near each other.  Only around these places are the documents' words read again.  Shifted
+by its word's offset in the window, a place says where the window would begin, and the words
+around it tell whether the others stand at their offsets too.  The long lists of common words
+are never stored, shuffled or read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import materialize
@@ -35,6 +37,44 @@ def test_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
             .withColumn("phrase", F.array_join("words", " ")).distinct())
 
 
+def rare_words(windows: DataFrame, tokens: DataFrame, near_share: float) -> DataFrame:
+    """The words through which each window is found: window, ``needed`` words, ``word``, ``offset`` and ``rank``.
+
+    ``rank`` counts from 0 for the word that is rarest in ``tokens``.  A match may lack all but
+    two of a window's words listed here; words that no document holds are left out.
+    """
+    vocabulary = materialize(windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct())
+    frequency = materialize(tokens.select(F.explode("all").alias("word")).select(F.lower("word").alias("word"))
+                            .join(vocabulary, "word").groupBy("word").count())
+    distinct = F.size(F.array_distinct("words"))
+    placed = windows.select("*", F.ceil(distinct * near_share).cast("int").alias("needed"), F.posexplode("words").alias("offset", "own"))
+    return (placed.where(F.array_position("words", F.col("own")) == F.col("offset") + 1)
+            .withColumn("word", F.lower("own")).join(frequency, "word", "left")
+            .groupBy("item", "phrase", "words", "needed")
+            .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset"))).alias("ranked"))
+            .select("item", "phrase", "words", "needed", F.posexplode(F.slice("ranked", F.lit(1), distinct - F.col("needed") + 2)).alias("rank", "of"))
+            .select("item", "phrase", "words", "needed", "rank", "of.*").where(F.col("count") > 0).drop("count"))
+
+
+def promising_places(postings: DataFrame, rare: DataFrame, size: int) -> DataFrame:
+    """Where two of a window's ``rare`` words stand less than ``size`` words apart: key, text_hash, ``places``.
+
+    A window of one repeated word is found through that word alone.
+    """
+    numbers = rare.select("item", "phrase", "needed", "offset", F.xxhash64("word").alias("word"))
+    other = numbers.select("item", "phrase", F.col("offset").alias("at"), F.col("word").alias("other"))
+    # words that differ only in the case of accented letters share a posting list
+    pairs = materialize(numbers.join(other, ["item", "phrase"]).where("word <= other AND offset != at").select("word", "other").distinct())
+    lone = numbers.where("needed < 2").select("word").distinct()
+    text = Window.partitionBy("key", "text_hash").orderBy("position").rangeBetween(1, size - 1)
+    near = (postings.withColumn("near", F.collect_list(F.struct("word", "position")).over(text))
+            .select("key", "text_hash", "position", F.col("word").alias("own"), F.inline("near").alias("next", "then")))
+    together = (near.withColumns({"word": F.least("own", "next"), "other": F.greatest("own", "next")}).join(pairs, ["word", "other"])
+                .select("key", "text_hash", F.explode(F.array("position", "then")).alias("position")))
+    return (together.unionByName(postings.join(lone, "word").select("key", "text_hash", "position"))
+            .groupBy("key", "text_hash").agg(F.collect_set("position").alias("places")))  # no more than the text has words
+
+
 def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", item_key: str = "item_id", text: str = "text",
                   size: int = WINDOW_WORDS, near_share: float = NEAR_SHARE) -> DataFrame:
     """Where windows of ``items`` occur: document key and ``text_hash``, item, ``start`` and
@@ -49,31 +89,25 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
     # the words' written form is split, and only single words are put in lower case to look them up
     tokens = documents.where(F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), _split(text).alias("all"))
-    vocabulary = materialize(windows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).distinct())
-    frequency = materialize(tokens.select(F.explode("all").alias("word")).select(F.lower("word").alias("word")).join(vocabulary, "word").groupBy("word").count())
-    placed = windows.select("item", "phrase", F.size("words").alias("length"), "words", F.posexplode("words").alias("offset", "own"))
-    distinct = F.size(F.array_distinct("words"))
-    needed = F.ceil(distinct * near_share).cast("int")
-    # a match may lack all but one of these words, so it is found through one of them
-    rarest = (placed.where(F.array_position("words", F.col("own")) == F.col("offset") + 1)
-              .withColumn("word", F.lower("own")).join(frequency, "word", "left")
-              .groupBy("item", "phrase", "length", "words")
-              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset"))).alias("ranked"))
-              .select("item", "phrase", "length", "words", F.inline(F.slice("ranked", F.lit(1), distinct - needed + 1))))
-    anchors = materialize(rarest.where(F.col("count") > 0).drop("count"))
-
-    sought = materialize(anchors.select("word").distinct())
-    first = F.greatest(F.lit(1), F.col("position") - size + 2)  # positions count from 0, slices from 1
+    rare = materialize(rare_words(windows, tokens, near_share))
+    sought = materialize(rare.select("word").distinct())
     postings = materialize(
-        tokens.select("key", "text_hash", "all", F.posexplode("all").alias("position", "written"))
-        .withColumn("word", F.lower("written")).join(sought, "word")
-        .select("word", "key", "text_hash", "position", (F.col("position") + 2 - first).alias("at"),
-                F.slice("all", first, F.lit(2 * size - 1)).alias("around")))
-    lowered = F.split(ascii_lower(F.array_join("around", " ")), " ")
+        tokens.select("key", "text_hash", F.posexplode("all").alias("position", "written"))
+        .withColumn("word", F.lower("written")).join(sought, "word").select(F.xxhash64("word").alias("word"), "key", "text_hash", "position"))
+    places = materialize(promising_places(postings, rare, size))
+
+    same = tokens["key"].eqNullSafe(places["key"]) & (tokens["text_hash"] == places["text_hash"])
+    first = F.greatest(F.lit(1), F.col("position") - size + 2)  # positions count from 0, slices from 1
+    around = (tokens.join(places, same).select(tokens["key"], tokens["text_hash"], "all", F.explode("places").alias("position"))
+              .select("key", "text_hash", "position", (F.col("position") + 2 - first).alias("at"),
+                      F.split(ascii_lower(F.array_join(F.slice("all", first, F.lit(2 * size - 1)), " ")), " ").alias("around"))
+              .withColumn("word", F.lower(F.element_at("around", F.col("at")))))
+    # a match may lack all but one of these words, so it is found through one of them
+    anchors = rare.where(F.col("rank") <= F.size(F.array_distinct("words")) - F.col("needed")).withColumn("length", F.size("words")).drop("rank")
     begin = F.col("at") - F.col("offset")
     there = F.when(begin > 0, F.array_join(F.slice("around", begin, F.col("length")), " "))
-    near = F.size(F.array_intersect("words", "around")) >= needed
-    return (postings.withColumn("around", lowered).join(anchors, "word")
+    near = F.size(F.array_intersect("words", "around")) >= F.col("needed")
+    return (around.join(anchors, "word")
             .withColumn("exact", F.coalesce(there == F.col("phrase"), F.lit(False))).where(F.col("exact") | near)
             .select("key", "text_hash", "item", (F.col("position") - F.col("offset")).alias("start"), "length", "exact").distinct())
 
