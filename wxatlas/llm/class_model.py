@@ -30,7 +30,7 @@ SWEEPS = 8                # rounds over the commonest words and the groups, at m
 ROUNDS = 12               # rounds over all other words, at most; half of them have their turn in each
 SETTLED = 0.01            # share of all words: fewer moves in a round end the search
 UNSEEN = 0.1              # added to the count of each pair of classes when words choose theirs
-LISTED = 4_000_000        # neighbours in a row of the neighbour lists, about
+LISTED = 1_000_000        # neighbours in a row of the neighbour lists, about; a task holds several copies of a row
 LOOKUP_WORDS = 100_000    # common words whose counts every task holds; the others' counts are joined
 FLUSH_WORDS = 400_000     # distinct words that a task counts before it hands them on
 PRIOR = 20.0              # weight of the classes' overall shares in the transition probabilities
