@@ -2,7 +2,7 @@
 
 import pytest
 
-from wxatlas.plans import indices, nightly, stations
+from wxatlas.plans import impacts, indices, nightly, stations
 
 from .oracle import check_query
 
@@ -15,6 +15,9 @@ CASES = [
     (indices.monthly_temperature_grid, indices.MONTHLY_TEMPERATURE_GRID_SQL),
     (indices.country_precipitation_totals, indices.COUNTRY_PRECIPITATION_TOTALS_SQL),
     (indices.grid_by_calendar_day, indices.GRID_BY_CALENDAR_DAY_SQL),
+    (impacts.country_drought_index, impacts.COUNTRY_DROUGHT_INDEX_SQL),
+    (impacts.population_heat_exposure, impacts.POPULATION_HEAT_EXPOSURE_SQL),
+    (impacts.report_revisions, impacts.REPORT_REVISIONS_SQL),
     (nightly.nightly_country_report, nightly.NIGHTLY_COUNTRY_REPORT_SQL),
 ]
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import (approx, box, climate, compare, feed, file_jobs, grid, incremental, indices, landing,
+from .plans import (approx, box, climate, compare, feed, file_jobs, grid, impacts, incremental, indices, landing,
                     nearest, nightly, places, quality, stations, table_jobs)
 from .session import build_session
 from .streaming import landing as landed_files
@@ -49,6 +49,7 @@ JOBS = {
         nightly.nightly_country_report, nightly.merge_observations_upsert, incremental.export_observations_by_year,
         stations.station_position_history, stations.station_coverage_gaps, stations.neighbour_temperature_check,
         stations.country_match_accuracy, indices.country_temperature_index, indices.monthly_temperature_grid,
+        impacts.country_drought_index, impacts.population_heat_exposure, impacts.report_revisions,
         indices.country_precipitation_totals, indices.grid_by_calendar_day, places.gazetteer_update_impact,
         landing.landing_file_audit, landed_files.stream_landed_files,
         streams.stream_clean_observations, streams.stream_country_totals, streams.stream_by_date_late_cutoff,
