@@ -58,3 +58,59 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark):
     assert found.keys() == near.keys() and len(near) > 50
     for key, others in near.items():
         assert found[key]["neighbours"] == len(others) and abs(found[key]["neighbour_mean"] - sum(others) / len(others)) < 1e-9
+
+
+def shuffled_rows(df):
+    """Rows that the query of ``df`` writes to its shuffles."""
+    df.collect()
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                total += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans.extend(plan.children().apply(i) for i in range(plan.children().size()))
+    return total
+
+
+def crowded_feed(spark, stations, days):
+    # made-up stations that all stand within 10 km of each other
+    import random
+
+    from wxatlas.schemas import FEED
+
+    rng = random.Random(5)
+    places = [(10.1 + rng.random() / 20, 20.1 + rng.random() / 20) for _ in range(stations)]
+    rows = [(f"s{n:03}", "made up", 1.0, *place, f"202001{day:02}", 0, 0, 0, rng.choice([340, 360]), 1, 0, None)
+            for n, place in enumerate(places) for day in range(1, days + 1) if rng.random() < 0.5]
+    return spark.createDataFrame(rows, FEED), rows
+
+
+def test_heat_exposure_shuffles_no_pairs_of_towns_and_days(spark):
+    import math
+    import random
+
+    from wxatlas.operators.impacts import heat_exposure
+
+    feed, rows = crowded_feed(spark, 30, 20)
+    rng = random.Random(6)
+    towns = [(n, "AA", "P", 10 + n, 10.1 + rng.random() / 20, 20.1 + rng.random() / 20) for n in range(400)]
+    gazetteer = spark.createDataFrame(towns, "geonameid long, country_code string, feature_class string, population long, latitude double, longitude double")
+
+    def apart(town, row):
+        return (math.sin(math.radians(town[4] - row[3]) / 2) ** 2
+                + math.cos(math.radians(town[4])) * math.cos(math.radians(row[3])) * math.sin(math.radians(town[5] - row[4]) / 2) ** 2)
+
+    nearest = [(town[3], min(same, key=lambda row: apart(town, row))[9])
+               for day in {row[5] for row in rows} for same in [[row for row in rows if row[5] == day]] for town in towns]
+    exposure = heat_exposure(feed, gazetteer)
+    [found] = exposure.collect()
+    assert (found["country_code"], found["year"], found["towns"]) == ("AA", 2020, 400)
+    assert found["person_days"] == sum(people for people, _ in nearest)
+    assert found["hot_person_days"] == sum(people for people, tmax in nearest if tmax >= 350)
+    assert shuffled_rows(exposure) < 3 * (len(rows) + len(towns))

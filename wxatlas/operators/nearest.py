@@ -31,6 +31,32 @@ def _cube(lat, lon, edge: float):
     return [F.floor(c / F.lit(edge)) for c in unit_vector(lat, lon)]
 
 
+def by_region(rows: DataFrame, km: float, around: bool = False) -> DataFrame:
+    """Add the ``region`` that holds a row's position; with ``around``, repeat the row for every region within ``km``.
+
+    Regions are cubes of space four times as wide as the radius, so that few positions lie
+    near more than one.  What is near a region's positions is complete there: pairs need not
+    leave it, and only single rows are shuffled.
+    """
+    reach = chord_for_km(km) * (1.0 + 1e-9) + 1e-12
+    edge = 4 * reach
+    number = lambda x, y, z: (x * (1 << 20) + y) * (1 << 20) + z
+    # one step at a time, so that each number is computed once
+    placed = rows.withColumns({f"_{n}": c / edge for n, c in zip("xyz", unit_vector(F.col("latitude"), F.col("longitude")))})
+    placed = placed.withColumns({f"_home_{n}": F.floor(f"_{n}") for n in "xyz"})
+    if around:
+        below = {n: F.col(f"_{n}") - F.col(f"_home_{n}") for n in "xyz"}
+        placed = placed.withColumns({f"_next_{n}": F.col(f"_home_{n}") + F.when(b <= 0.5, -1).otherwise(1) for n, b in below.items()}
+                                    | {f"_gap_{n}": F.pow(F.least(b, 1 - b), 2) for n, b in below.items()})
+        near = [F.when(sum((F.col(f"_gap_{n}") for n in moved), F.lit(0.0)) <= (reach / edge) ** 2,
+                       number(*[F.col(f"_next_{n}" if n in moved else f"_home_{n}") for n in "xyz"]))
+                for moved in ("", "x", "y", "z", "xy", "xz", "yz", "xyz")]
+        regions = F.explode(F.array_compact(F.array(*near)))
+    else:
+        regions = number(*[F.col(f"_home_{n}") for n in "xyz"])
+    return placed.select(*rows.columns, regions.alias("region"))
+
+
 def pairs_within(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
     """Every (left row, right row) whose positions lie at most ``km`` apart.
 
