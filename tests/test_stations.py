@@ -114,3 +114,16 @@ def test_heat_exposure_shuffles_no_pairs_of_towns_and_days(spark):
     assert found["person_days"] == sum(people for people, _ in nearest)
     assert found["hot_person_days"] == sum(people for people, tmax in nearest if tmax >= 350)
     assert shuffled_rows(exposure) < 3 * (len(rows) + len(towns))
+
+
+def test_neighbour_check_shuffles_few_rows_for_each_station_day(spark):
+    from wxatlas.operators.stations import neighbour_differences
+
+    feed, rows = crowded_feed(spark, 40, 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = neighbour_differences(feed)
+        assert checked.count() == len(rows)
+        assert shuffled_rows(checked) < 6 * len(rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

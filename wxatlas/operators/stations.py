@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.geo import chord_for_km, great_circle_km, unit_vector, valid_position
+from ..functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position
 from ..functions.temperature import is_valid
 from .climate import valid_series, with_day
+from .nearest import by_region
 
 NEIGHBOUR_KM = 100.0
 
@@ -52,27 +53,18 @@ def coverage(latest: DataFrame, gaps: DataFrame) -> DataFrame:
 def neighbour_differences(latest: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each station-day's mean temperature beside the average of all others of that day within ``km``.
 
-    The join is on date and cube of space together, so a task compares only rows of one day
-    that stand close.  Being neighbours is mutual: a row looks into half of the cubes around it,
-    and each pair found counts for both.  Cubes that the earth's surface misses are left out.
-    A day on which very many stations report in one cube is split by adaptive execution.
+    The join is on date and region of space together, so a task compares only rows of one day
+    that stand close.  A row is compared in its own region alone, to which the rows just outside
+    are lent: its neighbours are summed where they meet it, without a further shuffle.
     """
-    edge = chord_for_km(km) * (1.0 + 1e-9) + 1e-12
-    cube = [F.floor(c / edge) for c in unit_vector(F.col("latitude"), F.col("longitude"))]
     days = valid_series(latest).where(valid_position(F.col("latitude"), F.col("longitude"))).select(
-        "station", F.unix_date("observation_day").alias("day"), "latitude", "longitude", "mean", *[c.alias(n) for c, n in zip(cube, "xyz")])
-    onward = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
-    around = F.array(*[F.struct(*[(F.col(n) + d).alias(n) for n, d in zip("xyz", o)], F.lit(o == (0, 0, 0)).alias("own")) for o in onward])
-    from_centre = lambda c: F.sqrt(sum((c[n] + 0.5) * (c[n] + 0.5) for n in "xyz")) * edge
-    on_surface = F.filter(around, lambda c: F.abs(from_centre(c) - 1.0) <= edge * 0.8661)  # half a cube's diagonal
-    left = days.select(*[F.col(c).alias(f"_{c}") for c in ("station", "latitude", "longitude", "mean")], "day", F.explode(on_surface).alias("_c"))
-    left = left.select("*", "_c.*").drop("_c")
-    pairs = left.join(days, ["day", "x", "y", "z"]).where(
-        (F.col("station") != F.col("_station")) & (~F.col("own") | (F.col("station") < F.col("_station")))
-        & (great_circle_km(F.col("_latitude"), F.col("_longitude"), F.col("latitude"), F.col("longitude")) <= km))
-    both = F.array(F.struct("station", "mean", F.col("_mean").alias("other")),
-                   F.struct(F.col("_station").alias("station"), F.col("_mean").alias("mean"), F.col("mean").alias("other")))
-    return (pairs.select("day", F.explode(both).alias("p")).groupBy(F.col("p.station").alias("station"), "day")
-            .agg(F.first("p.mean").alias("mean"), F.count("*").alias("neighbours"), F.avg("p.other").alias("neighbour_mean"))
+        "station", F.unix_date("observation_day").alias("day"), "latitude", "longitude", "mean")
+    others = by_region(days, km, around=True).select("day", "region", *[F.col(c).alias(f"_{c}") for c in ("station", "latitude", "longitude", "mean")])
+    close = F.abs(F.col("latitude") - F.col("_latitude")) <= math.degrees(km / EARTH_RADIUS_KM) + 1e-6  # cheaper than the distance
+    pairs = by_region(days, km).join(others, ["day", "region"]).where(
+        close & (F.col("station") != F.col("_station"))
+        & (great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude")) <= km))
+    return (pairs.groupBy("day", "region", "station")
+            .agg(F.first("mean").alias("mean"), F.count("*").alias("neighbours"), F.avg("_mean").alias("neighbour_mean"))
             .select("station", F.date_from_unix_date("day").alias("observation_date"), "mean", "neighbours", "neighbour_mean",
                     (F.col("mean") - F.col("neighbour_mean")).alias("difference")))
