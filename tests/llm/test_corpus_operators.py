@@ -186,3 +186,26 @@ def test_proximity_matches_may_lack_any_two_words(spark):
     items = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
     found = decontaminate.contamination(rows(spark, texts[:8] + texts[9:]), items).collect()
     assert [r["n_near_items"] for r in found] == [1] * 44 and not any(r["contaminated"] for r in found)
+
+
+def test_passages_are_found_without_shuffling_lists_of_words(spark):
+    # texts and items are made up for the test
+    from wxatlas.llm.decontaminate import find_passages
+
+    passage = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing of it"), (3, None)], "doc_id long, text string")
+    found = find_passages(documents, spark.createDataFrame([("a", passage)], "item_id string, text string"))
+    assert [(r["key"], r["item"], r["start"], r["exact"]) for r in found.collect()] == [(1, "a", 1, True)]
+    plans, shuffles = [found._jdf.queryExecution().executedPlan()], []
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                shuffles.append(plan.schema().simpleString())
+            plans.extend(plan.children().apply(i) for i in range(plan.children().size()))
+    assert any("text:string" in s for s in shuffles) and not any("all:array" in s for s in shuffles)

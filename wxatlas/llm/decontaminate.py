@@ -96,9 +96,13 @@ def find_passages(documents: DataFrame, items: DataFrame, key: str = "doc_id", i
         .withColumn("word", F.lower("written")).join(sought, "word").select(F.xxhash64("word").alias("word"), "key", "text_hash", "position"))
     places = materialize(promising_places(postings, rare, size))
 
-    same = tokens["key"].eqNullSafe(places["key"]) & (tokens["text_hash"] == places["text_hash"])
+    # texts travel as they are, since their words as a list take more than twice the room; the
+    # places grow with the documents, so both sides are sorted at every size
+    texts = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    same = texts["key"].eqNullSafe(places["key"]) & (texts["text_hash"] == places["text_hash"])
     first = F.greatest(F.lit(1), F.col("position") - size + 2)  # positions count from 0, slices from 1
-    around = (tokens.join(places, same).select(tokens["key"], tokens["text_hash"], "all", F.explode("places").alias("position"))
+    around = (texts.join(places.hint("merge"), same).select(texts["key"], texts["text_hash"], _split("text").alias("all"), "places")
+              .select("key", "text_hash", "all", F.explode("places").alias("position"))
               .select("key", "text_hash", "position", (F.col("position") + 2 - first).alias("at"),
                       F.split(ascii_lower(F.array_join(F.slice("all", first, F.lit(2 * size - 1)), " ")), " ").alias("around"))
               .withColumn("word", F.lower(F.element_at("around", F.col("at")))))
