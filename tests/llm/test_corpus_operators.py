@@ -1,7 +1,11 @@
 """The corpus operators on small rows made up for these tests, odd ones included."""
 
+import math
 import os
 import re
+import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -179,6 +183,30 @@ def test_uncommon_words_get_the_class_of_their_neighbours(spark, monkeypatch):
     assert len(nouns) == len(verbs) == 1 and nouns != verbs
 
 
+def test_scores_count_every_word_and_store_less_than_the_texts(spark, monkeypatch, tmp_path):
+    # made-up words: nearly all are uncommon, repeated all over, and some stand in held-out texts only
+    monkeypatch.setattr(class_model, "LOOKUP_WORDS", 20)
+    monkeypatch.setattr(class_model, "JOINED_WORDS", 1000)
+    rng = np.random.default_rng(3)
+    known = ["".join(x) for x in rng.choice(list("abcdefghijklmnopqrstuvwxyz"), (5000, 12))]
+    held = {i for i in range(300) if zlib.crc32(str(i).encode()) % 7 == 2}
+    texts = {i: " ".join(rng.choice(known, 1000)) + (" Unseen unseen É" if i in held else " É\u00a0é") for i in range(300)} | {300: None, 301: " \t"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*.parquet") if f.is_file())
+    before = stored()
+    found = {r["doc_id"]: r for r in class_model.document_scores(spark, str(tmp_path)).collect()}
+    assert 0 < stored() - before < sum(len(t or "") for t in texts.values())
+
+    words = {i: [*(t or "").encode().lower().split(), b""] for i, t in texts.items()}
+    counts = Counter(w for i, own in words.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in own)
+    total = sum(counts.values())
+    assert len(found) == len(texts)
+    for i, own in words.items():
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
+        assert found[i]["base_score"] == pytest.approx(base) and found[i]["score"] < 0
+
+
 def test_proximity_matches_may_lack_any_two_words(spark):
     # made-up passage: two of its ten words are replaced, each pair once
     words = [f"w{i}" for i in range(10)]

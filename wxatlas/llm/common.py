@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ def ascii_lower(text: Column) -> Column:
 def text_slices(batches, column: str = "text", most: int = 4_000_000):
     """Cut Arrow batches into runs of rows with at most ``most`` bytes of text each.
 
-    A longer text makes a run of its own, so memory is bounded by the longest text.
+    A longer text makes a run of its own, so memory is bounded by the longest text.  A
+    ``column`` of numbers gives the rows' sizes itself.
     """
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
